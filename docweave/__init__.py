@@ -8,3 +8,21 @@ operator, so Catalyst plans the whole run and the work scales with the cluster.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Let Python workers run this package's UDFs even where it is not installed.
+
+    cloudpickle normally pickles module functions by reference; registering
+    the package pickles them by value, so executors need no copy of it.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

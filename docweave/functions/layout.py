@@ -3,7 +3,8 @@
 Layout JSON is polymorphic: ``content`` is a string or a list of blocks, and
 image entries are objects or JSON strings.  One fixed ``from_json`` schema
 cannot tell these apart, so results are parsed to VARIANT and branched on
-``schema_of_variant``.
+the value's type.  Callers compute a kind once per value (a column) and
+reuse it, which keeps the generated code small.
 """
 
 from __future__ import annotations
@@ -15,14 +16,11 @@ from docweave import config
 
 
 def kind(v: Column) -> Column:
-    """'object', 'array', 'string', 'null' or 'other' for a VARIANT value; NULL stays NULL."""
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s == "VOID", F.lit("null"))
-            .otherwise(F.lit("other")))
+    """Type tag of a VARIANT value: OBJECT, ARRAY, STRING, VOID (JSON null), BIGINT, ...
+
+    SQL NULL stays NULL.
+    """
+    return F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
 
 
 def member(v: Column, name: str) -> Column:
@@ -30,47 +28,29 @@ def member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def as_string(v: Column) -> Column:
-    """A VARIANT string as text; JSON null, missing and non-strings give NULL."""
-    return F.when(kind(v) == "string", F.try_variant_get(v, "$", "string"))
-
-
 def as_text(v: Column) -> Column:
-    """A VARIANT scalar as text the way ``str()`` would show a JSON scalar.
-
-    Strings pass unchanged, numbers and booleans print, JSON null and missing
-    values give NULL.  Objects and arrays print as JSON.
-    """
-    return F.when(kind(v).isin("null") | v.isNull(), F.lit(None).cast("string")) \
-        .otherwise(F.try_variant_get(v, "$", "string"))
-
-
-def as_array(v: Column) -> Column:
-    """A VARIANT array as array<variant>; anything else gives NULL."""
-    return F.when(kind(v) == "array", F.try_variant_get(v, "$", "array<variant>"))
+    """A VARIANT value as text: strings unchanged, numbers printed, JSON null as NULL."""
+    return F.try_variant_get(v, "$", "string")
 
 
 def flatten_blocks(blocks: Column) -> tuple[Column, Column]:
-    """(text, has_images) of a block list.
+    """(text, has_images) of a block list (array<variant>).
 
     Non-object entries are skipped.  A block whose ``type`` is 'image' in any
     case sets the flag and adds no text; every other block adds its ``text``,
     or its ``content`` when ``text`` is missing, null or empty, joined with no
     separator.
     """
-    def is_image(b: Column) -> Column:
-        return F.lower(F.coalesce(as_text(member(b, "type")), F.lit(""))) == "image"
-
-    objects = F.filter(blocks, lambda b: kind(b) == "object")
+    tagged = F.transform(blocks, lambda b: F.struct(
+        (kind(b) == "OBJECT").alias("obj"),
+        (F.lower(F.coalesce(as_text(member(b, "type")), F.lit(""))) == "image").alias("img"),
+        b.alias("b")))
+    objects = F.filter(tagged, lambda t: t["obj"])
     pieces = F.transform(
-        F.filter(objects, lambda b: ~is_image(b)),
-        lambda b: F.coalesce(
-            F.nullif(as_text(member(b, "text")), F.lit("")),
-            as_text(member(b, "content")),
-            F.lit("")))
-    text = F.array_join(pieces, "")
-    has_images = F.exists(objects, is_image)
-    return text, has_images
+        F.filter(objects, lambda t: ~t["img"]),
+        lambda t: F.coalesce(F.nullif(as_text(member(t["b"], "text")), F.lit("")),
+                             as_text(member(t["b"], "content")), F.lit("")))
+    return F.array_join(pieces, ""), F.exists(objects, lambda t: t["img"])
 
 
 def string_has_image_ref(text: Column) -> Column:

@@ -25,16 +25,15 @@ def explode_images(docs: DataFrame) -> DataFrame:
     they can be reported.  Keeps every input column except ``images``.
     """
     keep = [c for c in docs.columns if c != "images"]
-    exploded = docs.select(*keep, F.posexplode("images").alias("image_index", "entry"))
-    is_str = L.kind(F.col("entry")) == "string"
-    reparsed = F.when(is_str, F.try_parse_json(L.as_string(F.col("entry")))).otherwise(F.col("entry"))
-    e = exploded.withColumn("entry", reparsed).withColumn("_was_str", is_str)
-    # A string that is not JSON is dropped; anything else moves on.
-    e = e.filter(~(F.col("_was_str") & F.col("entry").isNull()))
-    is_obj = F.coalesce(L.kind(F.col("entry")) == "object", F.lit(False))
-    payload = L.as_text(L.member(F.col("entry"), "image_base64"))
-    e = e.withColumns({"is_object": is_obj,
-                       "image_base64": F.when(is_obj, payload)})
+    e = docs.select(*keep, F.posexplode("images").alias("image_index", "entry"))
+    e = e.withColumn("_k", L.kind(F.col("entry")))
+    # A string entry is parsed as JSON; one that is not JSON is dropped.
+    e = e.withColumn("entry", F.when(F.col("_k") == "STRING", F.try_parse_json(L.as_text(F.col("entry"))))
+                     .otherwise(F.col("entry")))
+    e = e.filter(F.col("entry").isNotNull())
+    e = e.withColumn("is_object", F.coalesce(L.kind(F.col("entry")) == "OBJECT", F.lit(False)))
+    e = e.withColumn("image_base64", F.when(F.col("is_object"),
+                                            L.as_text(L.member(F.col("entry"), "image_base64"))))
     e = e.filter(~F.col("is_object") | (F.coalesce(F.length("image_base64"), F.lit(0)) > 0))
     return e.select(*keep, F.col("image_index").cast("int"), "image_base64", "is_object")
 

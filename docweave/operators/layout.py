@@ -37,24 +37,23 @@ def parse_layout_json(layouts: DataFrame) -> DataFrame:
     ``content_kind`` ('string', 'list' or 'none'), ``images`` (array<variant>
     or NULL) and ``n_images``.  For failed rows the parsed columns are NULL.
     """
-    raw = F.try_parse_json("layout_json")
-    parsed = layouts.withColumn("_raw", raw)
-    not_object = F.col("_raw").isNotNull() & (L.kind(F.col("_raw")) != "object")
-    failed = F.col("error").isNotNull() | not_object
-    v = F.when(~failed, F.coalesce(F.col("_raw"), F.parse_json(F.lit("{}"))))
-    out = parsed.withColumns({"failed": failed}).withColumn("v", v).drop("_raw")
-    content = L.member(F.col("v"), "content")
-    out = out.withColumn("content", content)
-    ckind = L.kind(F.col("content"))
-    images = L.as_array(L.member(F.col("v"), "images"))
+    out = layouts.withColumn("_raw", F.try_parse_json("layout_json"))
+    out = out.withColumn("_raw_kind", L.kind(F.col("_raw")))
+    failed = F.col("error").isNotNull() | (F.col("_raw").isNotNull() & (F.col("_raw_kind") != "OBJECT"))
+    out = out.withColumn("failed", failed)
+    out = out.withColumn("v", F.when(~F.col("failed"), F.coalesce(F.col("_raw"), F.parse_json(F.lit("{}")))))
+    out = out.withColumn("content", L.member(F.col("v"), "content"))
+    out = out.withColumn("_images", L.member(F.col("v"), "images"))
+    out = out.withColumns({"_ckind": L.kind(F.col("content")), "_ikind": L.kind(F.col("_images"))})
+    images = F.when(F.col("_ikind") == "ARRAY", F.try_variant_get(F.col("_images"), "$", "array<variant>"))
     return out.withColumns({
         "content_kind": F.when(~F.col("failed"),
-                               F.when(ckind == "string", F.lit("string"))
-                               .when(ckind == "array", F.lit("list"))
+                               F.when(F.col("_ckind") == "STRING", F.lit("string"))
+                               .when(F.col("_ckind") == "ARRAY", F.lit("list"))
                                .otherwise(F.lit("none"))),
         "images": images,
         "n_images": F.when(~F.col("failed"), F.coalesce(F.size(images), F.lit(0))).cast("int"),
-    })
+    }).drop("_raw", "_raw_kind", "_images", "_ckind", "_ikind")
 
 
 def layout_text(parsed: DataFrame) -> DataFrame:
@@ -63,15 +62,16 @@ def layout_text(parsed: DataFrame) -> DataFrame:
     Lists are flattened block by block; strings keep their text and are
     flagged by a markdown image reference; any other content gives ('', false).
     """
-    blocks = L.as_array(F.col("content"))
-    flat_text, flat_images = L.flatten_blocks(blocks)
-    s = L.as_string(F.col("content"))
     kind = F.col("content_kind")
-    text = (F.when(kind == "list", flat_text).when(kind == "string", s).otherwise(F.lit("")))
-    has_images = (F.when(kind == "list", flat_images)
-                  .when(kind == "string", L.string_has_image_ref(s)).otherwise(F.lit(False)))
-    return parsed.withColumns({"text": F.when(~F.col("failed"), text),
-                               "has_images": F.when(~F.col("failed"), has_images)})
+    blocks = F.when(kind == "list", F.try_variant_get(F.col("content"), "$", "array<variant>"))
+    out = parsed.withColumn("_s", F.when(kind == "string", L.as_text(F.col("content"))))
+    out = out.withColumn("_flat", F.struct(*[c.alias(n) for c, n in zip(L.flatten_blocks(blocks),
+                                                                         ("t", "i"))]))
+    text = F.when(kind == "list", F.col("_flat.t")).when(kind == "string", F.col("_s")).otherwise(F.lit(""))
+    has_images = (F.when(kind == "list", F.col("_flat.i"))
+                  .when(kind == "string", L.string_has_image_ref(F.col("_s"))).otherwise(F.lit(False)))
+    return out.withColumns({"text": F.when(~F.col("failed"), text),
+                            "has_images": F.when(~F.col("failed"), has_images)}).drop("_s", "_flat")
 
 
 def flatten_layout_blocks(parsed: DataFrame) -> DataFrame:
@@ -95,14 +95,15 @@ def validate_layouts(layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     distinct = (layouts.groupBy("path", "pass", "layout_json", "error", "parsed_at")
                 .agg(F.count("*").alias("n_copies")))
-    raw = F.try_parse_json("layout_json")
-    content = L.member(raw, "content")
+    checked = distinct.withColumn("_raw", F.try_parse_json("layout_json"))
+    checked = checked.withColumn("_kind", L.kind(F.col("_raw"))).withColumn(
+        "_ckind", L.kind(L.member(F.col("_raw"), "content")))
     reason = (F.when(F.col("error").isNotNull(), F.lit("parser_error"))
               .when(F.col("layout_json").isNull(), F.lit("null_json"))
-              .when(raw.isNull(), F.lit("malformed"))
-              .when(L.kind(raw) != "object", F.lit("not_object"))
-              .when(content.isNull() | (L.kind(content) == "null"), F.lit("no_content")))
-    checked = distinct.withColumn("reason", reason)
+              .when(F.col("_raw").isNull(), F.lit("malformed"))
+              .when(F.col("_kind") != "OBJECT", F.lit("not_object"))
+              .when(F.col("_ckind").isNull() | (F.col("_ckind") == "VOID"), F.lit("no_content")))
+    checked = checked.withColumn("reason", reason).drop("_raw", "_kind", "_ckind")
     usable = (checked.filter(F.col("reason").isNull())
               .select("path", F.col("pass").cast("int"), "layout_json",
                       F.col("parsed_at").cast("timestamp_ntz"), "n_copies"))
@@ -154,8 +155,7 @@ def ocr_fallback(scanned: DataFrame, ocr_results: DataFrame) -> DataFrame:
                    F.lit(True).alias("_has_row")))
     j = scanned.join(ocr, "path", "left")
     failed = F.col("_has_row").isNull() | F.col("ocr_json").isNull() | F.col("ocr_error").isNotNull()
-    content = L.member(F.try_parse_json("ocr_json"), "content")
-    text = F.coalesce(L.as_text(content), F.lit(""))
+    text = F.coalesce(L.as_text(L.member(F.try_parse_json("ocr_json"), "content")), F.lit(""))
     error = (F.when(F.col("ocr_error").isNotNull(), F.col("ocr_error"))
              .when(F.col("_has_row").isNull(), F.lit("no OCR result for this file"))
              .when(F.col("ocr_json").isNull(), F.lit("OCR returned no result")))
