@@ -12,6 +12,13 @@ from docweave.operators import discover
 from docweave.sources import files as src
 from docweave.sources.tables import Tables
 
+# Reference SQL (DuckDB) for the listing jobs; ``uploads`` and ``ingest_log``
+# are the input tables.
+LIST_FILES_SQL = """
+SELECT path, split_part(path, '/', -1) AS file_name, length AS file_size, modified_at
+FROM uploads
+"""
+
 ELIGIBLE_FILES_SQL = """
 SELECT path, split_part(path, '/', -1) AS file_name
 FROM uploads
@@ -24,16 +31,55 @@ WHERE (lower(split_part(path, '/', -1)) LIKE '%.pdf'
   AND strpos(split_part(path, '/', -1), '_page_') = 0
 """
 
+DOCUMENT_KEYS_SQL = f"""
+SELECT path, file_name,
+       regexp_replace(file_name, '\\.(pdf|txt|md)$', '') AS doc_page_key,
+       regexp_replace(file_name, '\\.(pdf|txt|md)$', '') AS source_doc,
+       1 AS page_number, '/stage/' AS stage_prefix
+FROM ({ELIGIBLE_FILES_SQL})
+"""
+
+ROUTED_FILES_SQL = f"""
+SELECT path, file_name,
+       CASE WHEN lower(file_name) LIKE '%.pdf' THEN 'pdf' ELSE 'text' END AS route
+FROM ({ELIGIBLE_FILES_SQL})
+"""
+
+DISTINCT_DOCUMENTS_SQL = """
+SELECT split_part(path, '/', -1) AS file_name, min(path) AS path,
+       arg_min(length, path) AS file_size, count(*) AS n_paths
+FROM uploads GROUP BY 1
+"""
+
+BASENAME_COLLISIONS_SQL = f"""
+SELECT file_name, count(*) AS n_paths, min(path) AS kept_path,
+       list_sort(list(path))[2:] AS other_paths
+FROM ({ELIGIBLE_FILES_SQL}) GROUP BY file_name HAVING count(*) >= 2
+"""
+
+NEW_OR_FAILED_SQL = """
+SELECT path, split_part(path, '/', -1) AS file_name
+FROM uploads
+WHERE split_part(path, '/', -1) NOT IN (SELECT file_name FROM ingest_log WHERE status <> 'ERROR')
+"""
+
+WINNERS_SQL = f"""
+SELECT e.file_name, min(e.path) AS path FROM ({ELIGIBLE_FILES_SQL}) e GROUP BY e.file_name
+"""
+
 DISCOVERED_FILES_SQL = f"""
-WITH eligible AS ({ELIGIBLE_FILES_SQL}),
-winners AS (
-  SELECT e.file_name, min(e.path) AS path FROM eligible e GROUP BY e.file_name
-)
 SELECT w.file_name, w.path, u.length AS file_size
-FROM winners w JOIN uploads u ON u.path = w.path
+FROM ({WINNERS_SQL}) w JOIN uploads u ON u.path = w.path
 WHERE w.file_name NOT IN (SELECT file_name FROM ingest_log WHERE status <> 'ERROR')
 """
 
+REGISTERED_DOCUMENTS_SQL = f"""
+SELECT file_name, regexp_replace(file_name, '\\.(pdf|txt|md)$', '') AS doc_page_key,
+       1 AS page_number, '/stage/' AS stage_prefix, path,
+       TIMESTAMP '2026-07-01 00:00:00' AS created_at
+FROM ({DISCOVERED_FILES_SQL})
+"""
+
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every listed file with its basename and size, read from metadata only."""

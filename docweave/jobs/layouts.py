@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docweave import config
 from docweave.functions import names
 from docweave.functions.text import stripped_length
+from docweave.jobs import files
 from docweave.jobs.common import RUN_CLOCK, empty, winners
 from docweave.operators import images as img
 from docweave.operators import layout as lay
@@ -18,6 +19,123 @@ from docweave.sources import files as src
 from docweave.sources.tables import Tables
 
 
+# Reference SQL (DuckDB) for the layout jobs.  ``WS`` is every character
+# Python's str.isspace() accepts, written as chr() calls.
+WS = " || ".join(f"chr({ord(c)})" for c in config.WHITESPACE)
+
+LATEST_LAYOUTS_SQL = """
+SELECT path, pass, layout_json, error FROM (
+  SELECT *, row_number() OVER (PARTITION BY path, pass
+                               ORDER BY parsed_at DESC, layout_json DESC NULLS LAST, error DESC NULLS LAST) AS rn
+  FROM layouts) WHERE rn = 1
+"""
+
+# Per (path, pass): failed flag, and content kind, block list and text for usable rows.
+LAYOUT_TEXT_SQL = f"""
+WITH l AS ({LATEST_LAYOUTS_SQL}),
+k AS (
+  SELECT *, CASE WHEN json_valid(layout_json) THEN layout_json END AS j,
+         CASE WHEN json_valid(layout_json) THEN json_type(layout_json) END AS jt
+  FROM l),
+p AS (
+  SELECT path, pass,
+         error IS NOT NULL OR (j IS NOT NULL AND jt <> 'OBJECT') AS failed,
+         CASE WHEN jt = 'OBJECT' THEN j ELSE '{{}}' END AS v
+  FROM k),
+c AS (
+  SELECT path, pass, failed, v,
+         CASE json_type(v, '$.content') WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'list' ELSE 'none' END
+           AS content_kind,
+         CASE WHEN json_type(v, '$.images') = 'ARRAY' THEN json_array_length(v, '$.images') ELSE 0 END
+           AS n_images
+  FROM p),
+b AS (
+  SELECT *, CASE WHEN content_kind = 'list' THEN CAST(json_extract(v, '$.content') AS JSON[]) END AS blocks
+  FROM c)
+SELECT path, pass, failed, content_kind, n_images,
+  CASE WHEN failed THEN NULL
+       WHEN content_kind = 'list' THEN array_to_string(list_transform(
+         list_filter(blocks, lambda x: json_type(x) = 'OBJECT'
+                                  AND lower(coalesce(json_extract_string(x, '$.type'), '')) <> 'image'),
+         lambda x: coalesce(nullif(json_extract_string(x, '$.text'), ''), json_extract_string(x, '$.content'), '')), '')
+       WHEN content_kind = 'string' THEN json_extract_string(v, '$.content')
+       ELSE '' END AS text,
+  CASE WHEN failed THEN NULL
+       WHEN content_kind = 'list' THEN len(list_filter(blocks, lambda x: json_type(x) = 'OBJECT'
+                                  AND lower(coalesce(json_extract_string(x, '$.type'), '')) = 'image')) > 0
+       WHEN content_kind = 'string' THEN coalesce(regexp_matches(json_extract_string(v, '$.content'),
+                                                                  '!\\[.*?\\]\\(.*?\\)'), false)
+       ELSE false END AS has_images
+FROM b
+"""
+
+PARSED_LAYOUTS_SQL = f"""
+SELECT path, pass, CASE WHEN NOT failed THEN content_kind END AS content_kind,
+       CASE WHEN NOT failed THEN n_images END AS n_images, failed
+FROM ({LAYOUT_TEXT_SQL})
+"""
+
+FLATTENED_BLOCKS_SQL = f"""
+SELECT path, pass, text, has_images FROM ({LAYOUT_TEXT_SQL}) WHERE NOT failed AND content_kind = 'list'
+"""
+
+IMAGE_REF_TEXT_SQL = f"""
+SELECT path, pass, text, has_images FROM ({LAYOUT_TEXT_SQL}) WHERE NOT failed AND content_kind <> 'list'
+"""
+
+QUARANTINED_LAYOUTS_SQL = """
+SELECT path, pass, reason, n_copies FROM (
+  SELECT path, pass, count(*) AS n_copies,
+         CASE WHEN error IS NOT NULL THEN 'parser_error'
+              WHEN layout_json IS NULL THEN 'null_json'
+              WHEN NOT json_valid(layout_json) THEN 'malformed'
+              WHEN json_type(layout_json) <> 'OBJECT' THEN 'not_object'
+              WHEN json_type(layout_json, '$.content') IS NULL
+                   OR json_type(layout_json, '$.content') = 'NULL' THEN 'no_content' END AS reason
+  FROM layouts GROUP BY path, pass, layout_json, error, parsed_at)
+WHERE reason IS NOT NULL
+"""
+
+CLASSIFIED_PDFS_SQL = f"""
+WITH w AS ({files.WINNERS_SQL}),
+t AS (SELECT * FROM ({LAYOUT_TEXT_SQL}) WHERE pass = 1),
+m AS (SELECT w.file_name, t.* FROM w JOIN t ON t.path = w.path WHERE lower(w.file_name) LIKE '%.pdf'),
+n AS (SELECT *, CASE WHEN NOT failed THEN length(trim(text, {WS})) END AS text_len FROM m)
+SELECT file_name, text_len, has_images,
+       CASE WHEN failed THEN NULL WHEN text_len < 50 THEN 'SCANNED'
+            WHEN NOT has_images THEN 'DIGITAL' ELSE 'MIXED' END AS doc_type,
+       failed
+FROM n
+"""
+
+OCR_TEXT_SQL = f"""
+WITH s AS (SELECT c.file_name, w.path FROM ({CLASSIFIED_PDFS_SQL}) c
+           JOIN ({files.WINNERS_SQL}) w USING (file_name) WHERE c.doc_type = 'SCANNED'),
+o AS (SELECT path, arg_max(ocr_json, ocr_at) AS ocr_json, arg_max(error, ocr_at) AS error, true AS has_row
+      FROM ocr_results GROUP BY path)
+SELECT s.file_name,
+       CASE WHEN o.has_row IS NULL OR o.ocr_json IS NULL OR o.error IS NOT NULL THEN NULL
+            ELSE coalesce(CASE WHEN json_valid(o.ocr_json) THEN json_extract_string(o.ocr_json, '$.content') END, '')
+       END AS text,
+       'SCANNED' AS doc_type,
+       o.has_row IS NULL OR o.ocr_json IS NULL OR o.error IS NOT NULL AS failed
+FROM s LEFT JOIN o USING (path)
+"""
+
+MIXED_CONTENT_SQL = f"""
+WITH mx AS (SELECT c.file_name, w.path FROM ({CLASSIFIED_PDFS_SQL}) c
+            JOIN ({files.WINNERS_SQL}) w USING (file_name) WHERE c.doc_type = 'MIXED'),
+first AS (SELECT path, text AS first_text FROM ({LAYOUT_TEXT_SQL}) WHERE pass = 1),
+second AS (SELECT * FROM ({LAYOUT_TEXT_SQL}) WHERE pass = 2)
+SELECT mx.file_name,
+       CASE WHEN second.path IS NULL OR second.failed THEN NULL
+            WHEN length(coalesce(second.text, '')) > 0 THEN second.text ELSE first.first_text END AS text,
+       CASE WHEN second.path IS NULL OR second.failed THEN NULL ELSE second.n_images END AS n_image_entries,
+       second.path IS NULL OR second.failed AS failed
+FROM mx JOIN first USING (path) LEFT JOIN second USING (path)
+"""
+
+
 def _parsed(t: Tables) -> DataFrame:
     return lay.parse_layout_json(lay.latest_layouts(t.layouts))
 

@@ -38,6 +38,61 @@ WHERE status = 'PENDING' AND updated_at < TIMESTAMP '2026-07-01 00:00:00' - INTE
 """
 
 
+ADVANCED_STATUS_SQL = f"""
+SELECT file_name,
+       CASE WHEN status IN ('PAGINATED', 'EMBEDDED') THEN 'INDEXED' ELSE status END AS status,
+       CASE WHEN status IN ('PAGINATED', 'EMBEDDED') THEN TIMESTAMP '2026-07-01 00:00:00'
+            ELSE updated_at END AS updated_at
+FROM ({LATEST_LEDGER_SQL})
+"""
+
+STALE_LEDGER_SQL = f"""
+WITH l AS (SELECT * FROM ({LATEST_LEDGER_SQL}) WHERE status <> 'ERROR'),
+cur AS (SELECT split_part(path, '/', -1) AS file_name, arg_min(length, path) AS current_size
+        FROM uploads GROUP BY 1)
+SELECT l.file_name, CASE WHEN cur.file_name IS NULL THEN 'deleted' ELSE 'size_changed' END AS reason,
+       l.file_size AS ledger_size, cur.current_size
+FROM l LEFT JOIN cur USING (file_name)
+WHERE cur.file_name IS NULL OR cur.current_size IS DISTINCT FROM l.file_size
+"""
+
+LEDGER_VIOLATIONS_SQL = """
+SELECT file_name, rule, count(*) AS n_rows FROM (
+  SELECT file_name, unnest(list_filter([
+      CASE WHEN file_name IS NULL THEN 'not_null:file_name' END,
+      CASE WHEN file_size IS NULL THEN 'not_null:file_size' END,
+      CASE WHEN source_type IS NULL THEN 'not_null:source_type' END,
+      CASE WHEN status IS NULL THEN 'not_null:status' END,
+      CASE WHEN created_at IS NULL THEN 'not_null:created_at' END,
+      CASE WHEN updated_at IS NULL THEN 'not_null:updated_at' END,
+      CASE WHEN status NOT IN ('PENDING', 'PAGINATED', 'EMBEDDED', 'INDEXED', 'ERROR') THEN 'status' END,
+      CASE WHEN count(*) OVER (PARTITION BY file_name) > 1 THEN 'duplicate_key' END,
+      CASE WHEN updated_at < created_at THEN 'time_order' END], lambda x: x IS NOT NULL)) AS rule
+  FROM ingest_log)
+GROUP BY file_name, rule
+"""
+
+
+def _upserted_ledger_sql() -> str:
+    from docweave.jobs.files import DISCOVERED_FILES_SQL
+
+    return f"""
+WITH l AS ({LATEST_LEDGER_SQL}), q AS ({DISCOVERED_FILES_SQL})
+SELECT coalesce(l.file_name, q.file_name) AS file_name,
+       CASE WHEN q.file_name IS NOT NULL THEN q.file_size ELSE l.file_size END AS file_size,
+       l.file_md5,
+       coalesce(l.source_type, 'stage') AS source_type,
+       CASE WHEN q.file_name IS NOT NULL THEN 'PENDING' ELSE l.status END AS status,
+       CASE WHEN q.file_name IS NOT NULL THEN NULL ELSE l.error_msg END AS error_msg,
+       coalesce(l.created_at, TIMESTAMP '2026-07-01 00:00:00') AS created_at,
+       CASE WHEN q.file_name IS NOT NULL THEN TIMESTAMP '2026-07-01 00:00:00' ELSE l.updated_at END AS updated_at
+FROM l FULL OUTER JOIN q ON l.file_name = q.file_name
+"""
+
+
+UPSERTED_LEDGER_SQL = _upserted_ledger_sql()
+
+
 def upsert_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The whole ledger after merging a run's queued files; written as a snapshot."""
     t = Tables(spark, root)

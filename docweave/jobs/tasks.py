@@ -7,6 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from docweave.operators import tasks
 from docweave.sources.tables import Tables
 
+# Reference SQL (DuckDB) over ``task_runs``.
+RECENT_RUNS_SQL = """
+SELECT row_number() OVER (ORDER BY scheduled_time DESC, run_id) AS rank,
+       run_id, scheduled_time, state, completed_time
+FROM (SELECT DISTINCT * FROM task_runs WHERE task_name = 'doc_ingest_task')
+ORDER BY scheduled_time DESC, run_id LIMIT 10
+"""
+
+TASK_RUN_DAILY_SQL = """
+SELECT task_name, CAST(scheduled_time AS DATE) AS day, count(*) AS runs,
+       count(*) FILTER (WHERE state = 'SUCCEEDED') AS succeeded,
+       count(*) FILTER (WHERE state = 'FAILED') AS failed,
+       count(*) FILTER (WHERE state = 'SKIPPED') AS skipped
+FROM (SELECT DISTINCT * FROM task_runs) GROUP BY 1, 2
+"""
+
 
 def recent_runs(spark: SparkSession, root: str) -> DataFrame:
     """The ten latest runs of the ingestion task."""
