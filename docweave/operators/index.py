@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave import config
+from docweave.functions import vectors as V
 from docweave.functions.text import cap, tokens
 
 
@@ -66,20 +67,11 @@ def build_vector_index(vectors: DataFrame, id_col: str, vec_col: str) -> DataFra
     common = (sized.groupBy("dim").agg(F.count("*").alias("n"))
               .orderBy(F.desc("n"), F.desc("dim")).limit(1).select("dim"))
     dim = common.scalar()
-    unit = _unit(F.col(vec_col))
     return (sized.filter(F.col("dim") == dim)
-            .withColumn("_norm", _norm(F.col(vec_col)))
+            .withColumn("_norm", V.l2_norm(F.col(vec_col)))
             .filter(F.col("_norm") > 0)
-            .select(F.col(id_col), unit.alias("vector"), F.lit(0).cast("int").alias("cell"), "dim"))
-
-
-def _norm(v: F.Column) -> F.Column:
-    return F.sqrt(F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x))
-
-
-def _unit(v: F.Column) -> F.Column:
-    n = _norm(v)
-    return F.transform(v, lambda x: (x.cast("double") / n).cast("float"))
+            .select(F.col(id_col), V.divide(F.col(vec_col), F.col("_norm"), "float").alias("vector"),
+                    F.lit(0).cast("int").alias("cell"), "dim"))
 
 
 def write_vector_index(index: DataFrame, path: str) -> None:

@@ -232,11 +232,12 @@ def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
     if store.is_committed(run_id):
         return RunResult(run_id, True, store.ledger(), None)
     inputs = inputs_factory(store)
-    plan = plan_run(inputs, now, settings, queued=queued)
+    if queued is None:
+        queued = discover.discover_files(inputs.listing, inputs.ledger, settings.page_match, settings)
 
     # Materialise queue and outcomes once; every later step reads them back.
     queued_path = store.staging(run_id, "queued")
-    plan.queued.write.mode("overwrite").parquet(queued_path)
+    queued.write.mode("overwrite").parquet(queued_path)
     queued_df = spark.read.parquet(queued_path)
     n_queued = queued_df.count()
     plan = plan_run(inputs, now, settings, queued=queued_df)

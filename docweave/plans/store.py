@@ -42,6 +42,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._runs: list[str] | None = None
 
     # -- commits ---------------------------------------------------------
     def commits(self) -> DataFrame:
@@ -51,19 +52,26 @@ class Store:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def committed_runs(self) -> list[str]:
-        """Run ids in commit order (commit markers are tiny: one row per run)."""
-        return [r.run_id for r in self.commits().orderBy("seq").select("run_id").collect()]
+    def committed_runs(self, refresh: bool = False) -> list[str]:
+        """Run ids in commit order (commit markers are tiny: one row per run).
+
+        Cached per instance, since this process is the only writer; pass
+        ``refresh`` to re-read markers written by another process.
+        """
+        if self._runs is None or refresh:
+            self._runs = [r.run_id for r in self.commits().orderBy("seq").select("run_id").collect()]
+        return list(self._runs)
 
     def is_committed(self, run_id: str) -> bool:
         return run_id in self.committed_runs()
 
     def commit(self, run_id: str, now: _dt.datetime, queued: int) -> None:
         """Publish a run: written after all of its outputs, never before."""
-        runs = self.committed_runs()
+        runs = self.committed_runs(refresh=True)
         seq = len(runs) + 1
         marker = self.spark.createDataFrame([(run_id, seq, now, queued)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/{_safe(run_id)}")
+        self._runs = runs + [run_id]
 
     # -- tables ----------------------------------------------------------
     def _read_all(self, table: str) -> DataFrame | None:
