@@ -24,7 +24,7 @@ def _fresh_run(spark: SparkSession, root: str, stop_before_commit: bool = False,
     base = first_run_inputs(spark, t)
 
     def inputs(s: Store) -> ingest.RunInputs:
-        prior = s.ledger()
+        prior = s.ledger_rows()
         return ingest.RunInputs(listing=base.listing, layouts=base.layouts, ocr=base.ocr,
                                 ledger=prior if prior is not None else base.ledger,
                                 catalog=s.read("catalog"), parsed=s.read("parsed"),

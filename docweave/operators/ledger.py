@@ -27,6 +27,24 @@ def latest_per_name(ledger: DataFrame) -> DataFrame:
             .select(*[F.col(f"r.{c}").alias(c) for c in LEDGER_COLUMNS]))
 
 
+def carried_blocking_rows(ledger: DataFrame) -> DataFrame:
+    """Older rows that keep a name out of the queue although its latest row is ERROR.
+
+    Discovery skips a name with any non-ERROR row.  A ledger updated in place
+    keeps such rows, so the run's snapshot carries them next to the
+    one-row-per-name ledger; :func:`latest_per_name` still returns the latest
+    row, and the next run skips the name exactly as this one did.  Same
+    per-name aggregate as :func:`latest_per_name`, so no extra shuffle shape.
+    """
+    ordered = F.struct("updated_at", "status", *[c for c in LEDGER_COLUMNS
+                                                 if c not in ("updated_at", "status")])
+    non_error = F.col("status").isNull() | (F.col("status") != "ERROR")
+    per_name = ledger.groupBy("file_name").agg(F.max(ordered).alias("r"),
+                                               F.max(F.when(non_error, ordered)).alias("b"))
+    return (per_name.filter((F.col("r.status") == "ERROR") & F.col("b").isNotNull())
+            .select(*[F.col(f"b.{c}").alias(c) for c in LEDGER_COLUMNS]))
+
+
 def upsert_ledger(ledger: DataFrame, queued: DataFrame, now: _dt.datetime) -> DataFrame:
     """Merge queued files (``file_name, file_size``) into a one-row-per-name ledger.
 

@@ -270,7 +270,7 @@ def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
                                       "PAGINATED", now, files=queued_df)
     ledger_after = led.bulk_advance(led.record_file_errors(ledger_ready, failures, now, settings.error_chars),
                                     now)
-    store.write("ledger", ledger_after, run_id)
+    store.write("ledger", ledger_after.unionByName(led.carried_blocking_rows(inputs.ledger)), run_id)
 
     corpus_all = inputs.corpus.unionByName(store.read("corpus", [run_id]))
     rep.rebuild_indexes(corpus_all, store.path("index", f"run_id={run_id}"), settings)

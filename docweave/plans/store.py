@@ -95,13 +95,24 @@ class Store:
         (df.select(*cols).write.mode("overwrite")
          .parquet(f"{self.root}/{table}/run_id={_safe(run_id)}"))
 
-    def ledger(self) -> DataFrame | None:
-        """The ledger snapshot of the latest committed run, or None before the first."""
+    def ledger_rows(self) -> DataFrame | None:
+        """The stored ledger snapshot of the latest committed run, or None before the first.
+
+        Besides one row per name it may hold the older rows that keep a name
+        out of the queue; this is what the next run's discovery reads.
+        """
         runs = self.committed_runs()
         if not runs:
             return None
         return self.read("ledger", runs[-1:])
 
+    def ledger(self) -> DataFrame | None:
+        """The ledger after the latest committed run, one row per name (None before the first)."""
+        from docweave.operators.ledger import latest_per_name
+
+        rows = self.ledger_rows()
+        return None if rows is None else latest_per_name(rows)
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 

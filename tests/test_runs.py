@@ -25,7 +25,7 @@ KEYS = {"catalog": ["file_name"], "parsed": ["file_name"], "image_vectors": ["fi
 
 def _inputs_factory(base):
     def inputs(s):
-        prior = s.ledger()
+        prior = s.ledger_rows()
         return ingest.RunInputs(listing=base.listing, layouts=base.layouts, ocr=base.ocr,
                                 ledger=prior if prior is not None else base.ledger,
                                 catalog=s.read("catalog"), parsed=s.read("parsed"),
@@ -55,13 +55,24 @@ def test_rerun_adds_nothing(spark, data_dir):
     # Only names left in ERROR are retried; every other row stays as it was.
     assert set(ledger2) == set(ledger1)
     assert all(ledger2[n] == row for n, row in ledger1.items() if row[1] != "ERROR")
-    assert catalog1 <= {r.file_name for r in store.read("catalog").collect()}
+    # A name with any non-ERROR prior row is never queued, even when its latest row is ERROR.
+    blocked = {r.file_name for r in base.ledger.filter(F.col("status") != "ERROR").collect()}
+    assert any(ledger1[n][1] == "ERROR" for n in blocked)
+    assert all(ledger2[n] == ledger1[n] for n in blocked)
+    assert catalog1 <={r.file_name for r in store.read("catalog").collect()}
     _assert_keys_unique(store)
     third = ingest.run_ingestion(spark, store, _inputs_factory(base), NOW + dt.timedelta(minutes=10))
     assert {r[0]: r for r in _rows(third.ledger)} == ledger2
-    # Every queued name leaves the run INDEXED or ERROR.
-    statuses = {r.status for r in first.ledger.collect()}
-    assert "PENDING" not in statuses and "PAGINATED" not in statuses and "EMBEDDED" not in statuses
+    # Every name the run queued (stamped with its clock) leaves it INDEXED or ERROR;
+    # bulk advancing leaves nothing PAGINATED or EMBEDDED.  A name the prior
+    # ledger already held as PENDING is not queued again, so it stays as it was.
+    after = first.ledger.select("file_name", "status", "updated_at").collect()
+    assert all(r.status in ("INDEXED", "ERROR") for r in after if r.updated_at == NOW)
+    assert not {r.status for r in after} & {"PAGINATED", "EMBEDDED"}
+    prior = {r.file_name: r for r in led.latest_per_name(base.ledger).collect()}
+    for r in after:
+        if r.status == "PENDING":
+            assert prior[r.file_name].status == "PENDING" and r.updated_at == prior[r.file_name].updated_at
 
 
 def test_crash_before_commit_is_invisible_and_restart_matches(spark, data_dir):
