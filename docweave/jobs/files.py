@@ -134,6 +134,16 @@ def register_documents(spark: SparkSession, root: str) -> DataFrame:
                                        RUN_CLOCK)
 
 
+# Text and markdown winners decoded as UTF-8; unreadable ones keep a NULL text and an error.
+READ_TEXT_FILES_SQL = f"""
+SELECT w.file_name, try(decode(u.content)) AS text, 'TEXT' AS doc_type,
+       CASE WHEN u.content IS NULL THEN 'file could not be read: no content'
+            WHEN try(decode(u.content)) IS NULL THEN 'file is not valid UTF-8 text' END AS error
+FROM ({WINNERS_SQL}) w JOIN uploads u ON u.path = w.path
+WHERE regexp_matches(lower(w.file_name), '\\.(txt|md)$')
+"""
+
+
 def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     """Text and markdown files read whole as UTF-8, unreadable ones as error rows."""
     t = Tables(spark, root)

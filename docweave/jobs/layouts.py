@@ -136,6 +136,15 @@ FROM mx JOIN first USING (path) LEFT JOIN second USING (path)
 """
 
 
+# Readable text files and successfully classified PDFs of every eligible name.
+CLASSIFIED_DOCUMENTS_SQL = f"""
+SELECT file_name, length(trim(text, {WS})) AS text_len, false AS has_images, 'TEXT' AS doc_type
+FROM ({files.READ_TEXT_FILES_SQL}) WHERE error IS NULL
+UNION ALL
+SELECT file_name, text_len, has_images, doc_type FROM ({CLASSIFIED_PDFS_SQL}) WHERE NOT failed
+"""
+
+
 def _parsed(t: Tables) -> DataFrame:
     return lay.parse_layout_json(lay.latest_layouts(t.layouts))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave import config
+from docweave.jobs import files, layouts
 from docweave.jobs.common import RUN_CLOCK, first_run_inputs, first_run_plan
 from docweave.operators import discover
 from docweave.plans import ingest
@@ -17,6 +18,33 @@ from docweave.sources.tables import Tables
 LEDGER_OUT = ["file_name", "status", "error_msg", "source_type"]
 
 
+# A first run's successful outcomes: queued names with their type and full extracted text.
+RUN_OUTCOMES_SQL = f"""
+WITH q AS ({files.DISCOVERED_FILES_SQL}),
+qc AS (SELECT q.file_name, q.path, u.content FROM q JOIN uploads u ON u.path = q.path),
+pdf AS (SELECT file_name, path FROM qc WHERE lower(file_name) LIKE '%.pdf' AND content IS NOT NULL),
+cls AS (SELECT c.file_name, c.doc_type, pdf.path FROM ({layouts.CLASSIFIED_PDFS_SQL}) c
+        JOIN pdf USING (file_name) WHERE NOT c.failed),
+first AS (SELECT path, text FROM ({layouts.LAYOUT_TEXT_SQL}) WHERE pass = 1)
+SELECT file_name, 'TEXT' AS doc_type, try(decode(content)) AS text FROM qc
+WHERE regexp_matches(lower(file_name), '\\.(txt|md)$') AND try(decode(content)) IS NOT NULL
+UNION ALL
+SELECT cls.file_name, 'DIGITAL', first.text FROM cls JOIN first USING (path) WHERE cls.doc_type = 'DIGITAL'
+UNION ALL
+SELECT o.file_name, 'SCANNED', o.text FROM ({layouts.OCR_TEXT_SQL}) o JOIN pdf USING (file_name) WHERE NOT o.failed
+UNION ALL
+SELECT m.file_name, 'MIXED', m.text FROM ({layouts.MIXED_CONTENT_SQL}) m JOIN pdf USING (file_name) WHERE NOT m.failed
+"""
+
+COUNT_BY_DOC_TYPE_SQL = f"SELECT doc_type, count(*) AS n_files FROM ({RUN_OUTCOMES_SQL}) GROUP BY doc_type"
+
+TRUNCATED_DOCUMENTS_SQL = f"""
+SELECT file_name, doc_type, length(text) AS full_len, least(length(text), 50000) AS stored_len,
+       length(text) - least(length(text), 50000) AS lost_chars
+FROM ({RUN_OUTCOMES_SQL}) WHERE length(text) > 8000
+"""
+
+
 def _fresh_run(spark: SparkSession, root: str, stop_before_commit: bool = False,
                store: Store | None = None) -> tuple[Store, ingest.RunResult]:
     t = Tables(spark, root)
