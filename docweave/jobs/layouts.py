@@ -145,6 +145,83 @@ SELECT file_name, text_len, has_images, doc_type FROM ({CLASSIFIED_PDFS_SQL}) WH
 """
 
 
+# Entries of each usable second-pass image list, by 0-based position.  String
+# entries are parsed as JSON (dropped when that fails); objects without a
+# non-empty image_base64 are dropped; other entries stay as non-objects.
+IMAGE_ENTRIES_SQL = f"""
+WITH s AS (
+  SELECT path, CAST(json_extract(layout_json, '$.images') AS JSON[]) AS imgs FROM ({LATEST_LAYOUTS_SQL})
+  WHERE pass = 2 AND error IS NULL AND json_valid(layout_json) AND json_type(layout_json) = 'OBJECT'
+    AND json_type(layout_json, '$.images') = 'ARRAY'),
+e AS (SELECT path, unnest(imgs) AS entry, generate_subscripts(imgs, 1) - 1 AS image_index FROM s),
+p AS (
+  SELECT path, image_index,
+         CASE WHEN json_type(entry) = 'VARCHAR' THEN
+                CASE WHEN json_valid(json_extract_string(entry, '$')) THEN json_extract_string(entry, '$')::JSON END
+              ELSE entry END AS entry
+  FROM e),
+o AS (
+  SELECT path, image_index, coalesce(json_type(entry) = 'OBJECT', false) AS is_object,
+         CASE WHEN json_type(entry) = 'OBJECT' THEN json_extract_string(entry, '$.image_base64') END AS image_base64
+  FROM p WHERE entry IS NOT NULL)
+SELECT path, regexp_extract(path, '[^/]*$') AS file_name, CAST(image_index AS INTEGER) AS image_index,
+       image_base64, is_object
+FROM o WHERE NOT is_object OR length(coalesce(image_base64, '')) > 0
+"""
+
+# Decoded size, or the reason an entry cannot be decoded.
+DECODED_ENTRIES_SQL = f"""
+WITH c AS (
+  SELECT path, file_name, image_index, is_object,
+         regexp_replace(regexp_replace(image_base64, '^data:image/[^;]+;base64,', ''),
+                        '[^A-Za-z0-9+/=]', '', 'g') AS clean
+  FROM ({IMAGE_ENTRIES_SQL}))
+SELECT path, file_name, image_index,
+       CASE WHEN NOT is_object THEN 'image entry is not an object'
+            WHEN clean IS NULL THEN 'no image payload'
+            WHEN length(clean) % 4 <> 0 THEN format('invalid base64: length {{}} is not a multiple of 4', length(clean))
+            WHEN try(from_base64(clean)) IS NULL THEN 'invalid base64 payload' END AS error,
+       CASE WHEN is_object AND length(clean) % 4 = 0 THEN CAST(octet_length(try(from_base64(clean))) AS INTEGER)
+       END AS n_bytes
+FROM c
+"""
+
+DECODED_IMAGES_SQL = f"SELECT path, image_index, n_bytes, error FROM ({DECODED_ENTRIES_SQL})"
+
+SMALL_IMAGES_FILTERED_SQL = f"""
+SELECT d.file_name, d.image_index, d.n_bytes FROM ({DECODED_ENTRIES_SQL}) d
+JOIN ({files.WINNERS_SQL}) w ON w.path = d.path
+WHERE d.error IS NULL AND d.n_bytes >= 5000
+"""
+
+
+# Kept (at least 5,000 bytes) and warned entries of the MIXED files whose second parse is usable.
+EXTRACTED_IMAGES_SQL = f"""
+WITH mx AS (SELECT m.file_name, w.path, m.n_image_entries FROM ({MIXED_CONTENT_SQL}) m
+            JOIN ({files.WINNERS_SQL}) w USING (file_name) WHERE NOT m.failed)
+SELECT mx.file_name, d.image_index, d.n_bytes,
+       CASE WHEN d.error IS NOT NULL THEN
+         left(format('image {{}} in {{}} skipped: {{}}', d.image_index, mx.file_name, d.error), 150) END AS warning
+FROM mx JOIN ({DECODED_ENTRIES_SQL}) d ON d.path = mx.path
+WHERE d.error IS NOT NULL OR d.n_bytes >= 5000
+"""
+
+IMAGE_WARNINGS_SQL = f"""
+SELECT file_name, image_index, warning FROM ({EXTRACTED_IMAGES_SQL}) WHERE warning IS NOT NULL
+"""
+
+IMAGE_YIELD_SQL = f"""
+WITH mx AS (SELECT file_name, n_image_entries FROM ({MIXED_CONTENT_SQL}) WHERE NOT failed),
+x AS (SELECT file_name, count(*) FILTER (WHERE warning IS NULL) AS n_kept,
+             count(*) FILTER (WHERE warning IS NOT NULL) AS n_warned
+      FROM ({EXTRACTED_IMAGES_SQL}) GROUP BY file_name)
+SELECT mx.file_name, CAST(mx.n_image_entries AS INTEGER) AS n_entries, coalesce(x.n_kept, 0) AS n_kept,
+       coalesce(x.n_warned, 0) AS n_warned,
+       mx.n_image_entries - coalesce(x.n_kept, 0) - coalesce(x.n_warned, 0) AS n_dropped
+FROM mx LEFT JOIN x USING (file_name)
+"""
+
+
 def _parsed(t: Tables) -> DataFrame:
     return lay.parse_layout_json(lay.latest_layouts(t.layouts))
 
