@@ -26,14 +26,116 @@ pdf AS (SELECT file_name, path FROM qc WHERE lower(file_name) LIKE '%.pdf' AND c
 cls AS (SELECT c.file_name, c.doc_type, pdf.path FROM ({layouts.CLASSIFIED_PDFS_SQL}) c
         JOIN pdf USING (file_name) WHERE NOT c.failed),
 first AS (SELECT path, text FROM ({layouts.LAYOUT_TEXT_SQL}) WHERE pass = 1)
-SELECT file_name, 'TEXT' AS doc_type, try(decode(content)) AS text FROM qc
+SELECT file_name, path, 'TEXT' AS doc_type, try(decode(content)) AS text FROM qc
 WHERE regexp_matches(lower(file_name), '\\.(txt|md)$') AND try(decode(content)) IS NOT NULL
 UNION ALL
-SELECT cls.file_name, 'DIGITAL', first.text FROM cls JOIN first USING (path) WHERE cls.doc_type = 'DIGITAL'
+SELECT cls.file_name, path, 'DIGITAL', first.text FROM cls JOIN first USING (path) WHERE cls.doc_type = 'DIGITAL'
 UNION ALL
-SELECT o.file_name, 'SCANNED', o.text FROM ({layouts.OCR_TEXT_SQL}) o JOIN pdf USING (file_name) WHERE NOT o.failed
+SELECT o.file_name, pdf.path, 'SCANNED', o.text FROM ({layouts.OCR_TEXT_SQL}) o JOIN pdf USING (file_name)
+WHERE NOT o.failed
 UNION ALL
-SELECT m.file_name, 'MIXED', m.text FROM ({layouts.MIXED_CONTENT_SQL}) m JOIN pdf USING (file_name) WHERE NOT m.failed
+SELECT m.file_name, pdf.path, 'MIXED', m.text FROM ({layouts.MIXED_CONTENT_SQL}) m JOIN pdf USING (file_name)
+WHERE NOT m.failed
+"""
+
+# Queued names that fail: unreadable or non-UTF-8 text, unreadable PDFs, and PDFs whose
+# classification, OCR or second parse fails.
+RUN_FAILED_SQL = f"""
+WITH q AS ({files.DISCOVERED_FILES_SQL}),
+qc AS (SELECT q.file_name, q.path, u.content FROM q JOIN uploads u ON u.path = q.path),
+pdf AS (SELECT file_name FROM qc WHERE lower(file_name) LIKE '%.pdf' AND content IS NOT NULL)
+SELECT file_name FROM qc WHERE lower(file_name) NOT LIKE '%.pdf' AND try(decode(content)) IS NULL
+UNION SELECT file_name FROM qc WHERE lower(file_name) LIKE '%.pdf' AND content IS NULL
+UNION SELECT c.file_name FROM ({layouts.CLASSIFIED_PDFS_SQL}) c JOIN pdf USING (file_name) WHERE c.failed
+UNION SELECT o.file_name FROM ({layouts.OCR_TEXT_SQL}) o JOIN pdf USING (file_name) WHERE o.failed
+UNION SELECT m.file_name FROM ({layouts.MIXED_CONTENT_SQL}) m JOIN pdf USING (file_name) WHERE m.failed
+"""
+
+# Status of every name after a first run: queued names end ERROR or INDEXED; other names keep
+# their latest status, PAGINATED and EMBEDDED advancing to INDEXED.
+RUN_STATUS_SQL = f"""
+WITH prior AS (
+  SELECT file_name, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY updated_at DESC, status DESC) AS rn
+    FROM ingest_log) WHERE rn = 1),
+q AS (SELECT file_name FROM ({files.DISCOVERED_FILES_SQL})),
+f AS ({RUN_FAILED_SQL})
+SELECT q.file_name, CASE WHEN f.file_name IS NOT NULL THEN 'ERROR' ELSE 'INDEXED' END AS status
+FROM q LEFT JOIN f USING (file_name)
+UNION ALL
+SELECT file_name, CASE WHEN status IN ('PAGINATED', 'EMBEDDED') THEN 'INDEXED' ELSE status END
+FROM prior WHERE file_name NOT IN (SELECT file_name FROM q)
+"""
+
+# Rows a first run writes to the parsed table: text capped at 50,000 code points.
+STORED_PARSED_SQL = f"""
+SELECT file_name, regexp_replace(file_name, '\\.(pdf|txt|md)$', '') AS doc_page_key, 1 AS page_number,
+       '/stage/' AS stage_prefix, left(text, 50000) AS text, doc_type,
+       TIMESTAMP '2026-07-01 00:00:00' AS created_at
+FROM ({RUN_OUTCOMES_SQL})
+"""
+
+# Kept images per MIXED file: each gets one image vector.
+KEPT_IMAGES_SQL = f"""
+SELECT file_name, count(*) AS n_img FROM ({layouts.EXTRACTED_IMAGES_SQL}) WHERE warning IS NULL GROUP BY file_name
+"""
+
+PROCESSING_CALLS_SQL = f"""
+SELECT o.file_name, o.path, o.doc_type,
+       CASE o.doc_type WHEN 'TEXT' THEN 0 WHEN 'MIXED' THEN 2 ELSE 1 END AS layout_calls,
+       CASE WHEN o.doc_type = 'SCANNED' THEN 1 ELSE 0 END AS ocr_calls,
+       1 AS text_embeds,
+       CAST(CASE WHEN o.doc_type = 'MIXED' THEN coalesce(k.n_img, 0) ELSE 0 END AS BIGINT) AS image_embeds
+FROM ({RUN_OUTCOMES_SQL}) o LEFT JOIN ({KEPT_IMAGES_SQL}) k USING (file_name)
+"""
+
+COUNT_PROCESSING_CALLS_SQL = f"""
+SELECT file_name, doc_type, layout_calls, ocr_calls, text_embeds, image_embeds FROM ({PROCESSING_CALLS_SQL})
+"""
+
+ESTIMATED_COST_SQL = f"""
+WITH c AS (
+  SELECT p.file_name, p.doc_type, u.n_pages,
+         coalesce(u.n_pages, 0) * (p.layout_calls * 3.66 + p.ocr_calls * 0.68) / 1000 AS parse_credits,
+         coalesce(u.text_tokens, 0) * 0.03 / 1e6 + coalesce(u.image_tokens, 0) * 0.06 / 1e6 AS embed_credits
+  FROM ({PROCESSING_CALLS_SQL}) p JOIN usage_meter u ON u.path = p.path)
+SELECT file_name, doc_type, n_pages, parse_credits, embed_credits, parse_credits + embed_credits AS credits,
+       (parse_credits + embed_credits) * 2.0 AS usd
+FROM c
+"""
+
+COST_PER_DOCUMENT_SQL = f"""
+SELECT file_name, doc_type, parse_credits, embed_credits, credits, usd FROM ({ESTIMATED_COST_SQL})
+"""
+
+COST_BY_DOC_TYPE_SQL = f"""
+SELECT doc_type, count(*) AS n_files, CAST(sum(coalesce(n_pages, 0)) AS BIGINT) AS pages,
+       sum(credits) AS credits, sum(usd) AS usd
+FROM ({ESTIMATED_COST_SQL}) GROUP BY doc_type
+"""
+
+DOCUMENT_DIAGNOSTICS_SQL = f"""
+SELECT c.file_name, c.text_len, c.has_images, c.doc_type,
+       CAST(CASE WHEN c.doc_type = 'MIXED' AND c.file_name NOT IN (SELECT file_name FROM ({RUN_FAILED_SQL}))
+                 THEN coalesce(k.n_img, 0) ELSE 0 END AS BIGINT) AS n_image_vectors
+FROM ({layouts.CLASSIFIED_PDFS_SQL}) c
+JOIN ({files.DISCOVERED_FILES_SQL}) q USING (file_name)
+LEFT JOIN ({KEPT_IMAGES_SQL}) k USING (file_name)
+WHERE NOT c.failed
+"""
+
+PARSED_NOT_IN_CORPUS_SQL = f"""
+SELECT file_name, doc_type FROM ({STORED_PARSED_SQL}) WHERE text IS NULL OR length(text) = 0
+"""
+
+INDEXED_NOT_SEARCHABLE_SQL = f"""
+WITH p AS ({STORED_PARSED_SQL})
+SELECT s.file_name,
+       CASE WHEN s.file_name IN (SELECT file_name FROM p WHERE text IS NULL OR length(text) = 0)
+            THEN 'empty_text' ELSE 'not_in_run' END AS reason
+FROM ({RUN_STATUS_SQL}) s
+WHERE s.status = 'INDEXED'
+  AND s.file_name NOT IN (SELECT file_name FROM p WHERE length(text) > 0)
 """
 
 COUNT_BY_DOC_TYPE_SQL = f"SELECT doc_type, count(*) AS n_files FROM ({RUN_OUTCOMES_SQL}) GROUP BY doc_type"
