@@ -114,7 +114,9 @@ def advance_status(spark: SparkSession, root: str) -> DataFrame:
 def record_file_errors(spark: SparkSession, root: str) -> DataFrame:
     """ERROR rows with capped messages for the files that fail in a run."""
     plan = first_run_plan(spark, root)
-    marked = led.record_file_errors(plan.ledger_before.select("file_name", "status", "error_msg", "updated_at"),
+    # Queued names are in the ledger once the run has upserted them, new names included.
+    queued = led.upsert_ledger(plan.ledger_before, plan.queued, RUN_CLOCK)
+    marked = led.record_file_errors(queued.select("file_name", "status", "error_msg", "updated_at"),
                                     plan.failures, RUN_CLOCK)
     return marked.join(plan.failures.select("file_name").distinct(), "file_name", "left_semi")
 

@@ -51,6 +51,65 @@ UNION SELECT o.file_name FROM ({layouts.OCR_TEXT_SQL}) o JOIN pdf USING (file_na
 UNION SELECT m.file_name FROM ({layouts.MIXED_CONTENT_SQL}) m JOIN pdf USING (file_name) WHERE m.failed
 """
 
+# The message of each queued name that fails, by the step where it fails.
+RUN_FAILURES_SQL = f"""
+WITH q AS ({files.DISCOVERED_FILES_SQL}),
+qc AS (SELECT q.file_name, q.path, u.content FROM q JOIN uploads u ON u.path = q.path),
+pdf AS (SELECT file_name, path FROM qc WHERE lower(file_name) LIKE '%.pdf' AND content IS NOT NULL),
+l1 AS (SELECT path, error FROM ({layouts.LATEST_LAYOUTS_SQL}) WHERE pass = 1),
+l2 AS (SELECT path, error FROM ({layouts.LATEST_LAYOUTS_SQL}) WHERE pass = 2),
+o AS (SELECT path, ocr_json, error FROM ocr_results)
+SELECT file_name, CASE WHEN content IS NULL THEN 'file could not be read: no content'
+                       ELSE 'file is not valid UTF-8 text' END AS error
+FROM qc WHERE lower(file_name) NOT LIKE '%.pdf' AND try(decode(content)) IS NULL
+UNION ALL
+SELECT file_name, 'file could not be read: no content' FROM qc WHERE lower(file_name) LIKE '%.pdf' AND content IS NULL
+UNION ALL
+SELECT c.file_name, coalesce(l1.error, 'parser result is not a JSON object')
+FROM ({layouts.CLASSIFIED_PDFS_SQL}) c JOIN pdf USING (file_name) JOIN l1 ON l1.path = pdf.path WHERE c.failed
+UNION ALL
+SELECT s.file_name, CASE WHEN o.path IS NULL THEN 'no OCR result for this file'
+                         WHEN o.error IS NOT NULL THEN o.error ELSE 'OCR returned no result' END
+FROM ({layouts.OCR_TEXT_SQL}) s JOIN pdf USING (file_name) LEFT JOIN o ON o.path = pdf.path WHERE s.failed
+UNION ALL
+SELECT m.file_name, CASE WHEN l2.path IS NULL THEN 'no image-extraction result for this file'
+                         ELSE coalesce(l2.error, 'parser result is not a JSON object') END
+FROM ({layouts.MIXED_CONTENT_SQL}) m JOIN pdf USING (file_name) LEFT JOIN l2 ON l2.path = pdf.path WHERE m.failed
+"""
+
+RECORDED_ERRORS_SQL = f"""
+SELECT file_name, 'ERROR' AS status, left(error, 2000) AS error_msg, TIMESTAMP '2026-07-01 00:00:00' AS updated_at
+FROM ({RUN_FAILURES_SQL})
+"""
+
+# The ledger after a first run: queued names end ERROR (with the message) or INDEXED, other
+# names keep their latest row, PAGINATED and EMBEDDED advancing to INDEXED.
+INGEST_RUN_LEDGER_SQL = f"""
+WITH prior AS (
+  SELECT file_name, status, error_msg, source_type FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY updated_at DESC, status DESC NULLS LAST,
+             file_size DESC NULLS LAST, file_md5 DESC NULLS LAST, source_type DESC NULLS LAST,
+             error_msg DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+    FROM ingest_log) WHERE rn = 1),
+q AS (SELECT file_name FROM ({files.DISCOVERED_FILES_SQL})),
+f AS ({RUN_FAILURES_SQL})
+SELECT q.file_name, CASE WHEN f.file_name IS NOT NULL THEN 'ERROR' ELSE 'INDEXED' END AS status,
+       left(f.error, 2000) AS error_msg, coalesce(prior.source_type, 'stage') AS source_type
+FROM q LEFT JOIN f USING (file_name) LEFT JOIN prior USING (file_name)
+UNION ALL
+SELECT file_name, CASE WHEN status IN ('PAGINATED', 'EMBEDDED') THEN 'INDEXED' ELSE status END,
+       error_msg, source_type
+FROM prior WHERE file_name NOT IN (SELECT file_name FROM q)
+"""
+
+RETRIED_FILES_SQL = f"""
+WITH p AS (SELECT file_name, min(created_at) AS created_at FROM ingest_log GROUP BY file_name
+           HAVING bool_and(status = 'ERROR'))
+SELECT r.file_name, r.status, r.error_msg, p.created_at
+FROM p JOIN ({files.DISCOVERED_FILES_SQL}) q USING (file_name) JOIN ({INGEST_RUN_LEDGER_SQL}) r USING (file_name)
+"""
+
+
 # Status of every name after a first run: queued names end ERROR or INDEXED; other names keep
 # their latest status, PAGINATED and EMBEDDED advancing to INDEXED.
 RUN_STATUS_SQL = f"""
