@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave import config
-from docweave.jobs import files, layouts
+from docweave.jobs import files, layouts, search
 from docweave.jobs.common import RUN_CLOCK, first_run_inputs, first_run_plan
 from docweave.operators import discover
 from docweave.plans import ingest
@@ -134,6 +134,18 @@ SELECT file_name, regexp_replace(file_name, '\\.(pdf|txt|md)$', '') AS doc_page_
 FROM ({RUN_OUTCOMES_SQL})
 """
 
+# Corpus rows of a first run: stored texts that are not empty, with their hashed vectors.
+SEARCH_CORPUS_SQL = f"""
+WITH p AS (SELECT file_name, text FROM ({STORED_PARSED_SQL}) WHERE length(text) > 0),
+v AS ({search.dense_hashed_sql("SELECT file_name, text FROM (" + STORED_PARSED_SQL + ") WHERE length(text) > 0",
+                               "file_name", "text", "file_name")})
+SELECT p.file_name, 1 AS page_number, v.vector AS vector_main, p.text, p.file_name AS image_filepath,
+       regexp_replace(p.file_name, '\\.(pdf|txt|md)$', '') AS source_doc,
+       TIMESTAMP '2026-07-01 00:00:00' AS updated_at
+FROM p JOIN v USING (file_name)
+"""
+
+
 # Kept images per MIXED file: each gets one image vector.
 KEPT_IMAGES_SQL = f"""
 SELECT file_name, count(*) AS n_img FROM ({layouts.EXTRACTED_IMAGES_SQL}) WHERE warning IS NULL GROUP BY file_name
