@@ -15,8 +15,7 @@ from docweave.session import new_folder
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
-    marked = quality.with_quality(docs, jobs.trusted_documents(spark, root))
-    return marked.where("quality_kept").select(docs.columns)
+    return quality.with_quality(docs, jobs.trusted_documents(spark, root)).where("quality.kept").select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

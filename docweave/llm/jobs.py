@@ -59,11 +59,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     scored = quality.with_quality(_table(spark, root, "documents").select("doc_id", "text"),
                                   trusted_documents(spark, root))
-    return scored.select(
-        "doc_id", F.col("quality_words").alias("n_words"), F.col("quality_word_chars").alias("word_chars"),
-        F.col("quality_symbols").alias("n_symbols"), F.col("quality_dup_lines").alias("n_dup_lines"),
-        F.col("quality_repeat_words").alias("n_repeat_words"), F.col("quality_failed").alias("base_failed"),
-        F.col("quality_kept").alias("kept"), F.round("quality_score", 6).alias("score"))
+    return scored.select("doc_id", "quality.*").withColumnRenamed("failed", "base_failed")
 
 
 def found_secrets(spark: SparkSession, root: str) -> DataFrame:

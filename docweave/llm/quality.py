@@ -10,7 +10,7 @@ Null and blank texts have no words, score 0 and fail the rules.  Repeated rows
 get equal verdicts.  An empty table gives an empty result; without trusted
 documents both multinomials are flat or equal in rank, so only clear outliers
 against the corpus itself change the score.  Input columns other than the id and
-the text are kept by :func:`with_quality` and may not start with ``quality_``.
+the text are kept by :func:`with_quality`; one named ``quality`` is replaced.
 """
 
 from __future__ import annotations
@@ -86,38 +86,41 @@ def _repeat_words(grams: Column) -> Column:
 
 def with_quality(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id",
                  text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """Adds the rules' counts, the score and the verdicts to every document.
+    """Adds ``quality``, a struct of the rules' counts, the score and the verdicts, to every document.
 
-    ``quality_words, quality_word_chars, quality_symbols, quality_dup_lines,
-    quality_repeat_words, quality_score, quality_failed`` (the fixed rules) and
-    ``quality_kept``.
+    Its fields: ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    score, failed`` (the fixed rules) and ``kept``.
     """
-    model = ratio_model(docs, trusted_ids, id_column, text_column)
+    model = ratio_model(docs, trusted_ids, id_column, text_column).scalar()
     text = F.coalesce(F.col(text_column), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
-    hashes, grams = F.col("quality_hashes"), F.col("quality_grams")
-    marked = (docs.withColumn("quality_hashes", word_hashes(F.col(text_column)))
-              .withColumn("quality_lines", lines)
-              .withColumn("quality_grams", F.slice(
-                  F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))),
-                  F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0))))
-              .withColumn("quality_weights", model.scalar()))
-    pair = lambda h, i: F.when(i + 1 < F.size(hashes), F.get("quality_weights", F.pmod(
-        F.xxhash64(h, F.get(hashes, i + 1)), F.lit(BUCKETS)).cast("int"))).otherwise(0.0)
-    per_word = F.transform(hashes, lambda h, i: F.get("quality_weights", F.pmod(h, F.lit(BUCKETS)).cast("int"))
-                           + pair(h, i))
-    n = F.size(hashes).cast("long")
-    scored = marked.select(
-        *docs.columns,
-        n.alias("quality_words"),
-        F.length(without_spaces(text)).cast("long").alias("quality_word_chars"),
-        F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("quality_symbols"),
-        (F.size("quality_lines") - F.size(F.array_distinct("quality_lines"))).cast("long").alias("quality_dup_lines"),
-        F.when(F.size(F.array_distinct(grams)) < F.size(grams), _repeat_words(grams))
-        .otherwise(0).cast("long").alias("quality_repeat_words"),
-        (F.aggregate(per_word, F.lit(0.0), lambda total, w: total + w)
-         / F.greatest(2 * n - 1, F.lit(1))).alias("quality_score"))
-    failed = ((F.col("quality_words") < MIN_WORDS)
-              | (100 * F.col("quality_repeat_words") > REPEAT_PERCENT * F.col("quality_words")))
-    return (scored.withColumn("quality_failed", failed)
-            .withColumn("quality_kept", ~F.col("quality_failed") & (F.col("quality_score") >= threshold)))
+    weight = lambda weights, h: F.get(weights, F.pmod(h, F.lit(BUCKETS)).cast("int"))
+
+    def score(hashes: Column, weights: Column) -> Column:
+        """The mean weight of the words and of the pairs of neighbouring words."""
+        per_word = F.transform(hashes, lambda h, i: weight(weights, h) + F.when(
+            i + 1 < F.size(hashes), weight(weights, F.xxhash64(h, F.get(hashes, i + 1)))).otherwise(0.0))
+        total = F.aggregate(per_word, F.lit(0.0), lambda total, w: total + w)
+        return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+
+    def repeats(hashes: Column) -> Column:
+        grams = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
+        return let(F.slice(grams, F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0))), lambda g: F.when(
+            F.size(F.array_distinct(g)) < F.size(g), _repeat_words(g)).otherwise(F.lit(0).cast("long")))
+
+    def measures(hashes: Column) -> Column:
+        return F.struct(F.size(hashes).cast("long").alias("n_words"), repeats(hashes).alias("n_repeat_words"),
+                        score(hashes, F.col("quality")).alias("score"))
+
+    def verdicts(m: Column) -> Column:
+        failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > REPEAT_PERCENT * m["n_words"])
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
+        return F.struct(
+            m["n_words"].alias("n_words"),
+            F.length(without_spaces(text)).cast("long").alias("word_chars"),
+            F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            m["n_repeat_words"].alias("n_repeat_words"), m["score"].alias("score"), failed.alias("failed"),
+            (~failed & (m["score"] >= threshold)).alias("kept"))
+
+    # One expression, in which each step is computed once wherever the optimizer moves it.
+    return docs.withColumn("quality", model).withColumn("quality", let(let(word_hashes(F.col(text_column)), measures), verdicts))
