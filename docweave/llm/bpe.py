@@ -51,7 +51,7 @@ def byte_of_symbol() -> dict[str, int]:
 class BoundaryEncoder:
     """Encodes and decodes many texts at once with one tokenizer definition."""
 
-    def __init__(self, definition: str, cache_entries: int = 400_000):
+    def __init__(self, definition: str, cache_entries: int = 1_000_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -65,6 +65,7 @@ class BoundaryEncoder:
         self.tokens = [b""] * (max(vocabulary.values()) + 1)
         for symbol, i in vocabulary.items():
             self.tokens[i] = symbol.encode() if symbol in added else bytes(map(symbols.__getitem__, symbol))
+        self._packed = [i.to_bytes(4, "little") for i in range(len(self.tokens))]
         self._certain = self._certain_cuts()
         self._cache: dict[bytes, bytes] = {}
         self._cache_entries = cache_entries
@@ -99,12 +100,14 @@ class BoundaryEncoder:
 
     def _encode_new(self, fragments: list[bytes]) -> None:
         rest = []
+        is_word, tokenize, packed = _WORD.fullmatch, self._model.tokenize, self._packed
         for fragment in fragments:
             text = fragment.decode("utf-8", "replace")
-            if self._words_are_plain and _WORD.fullmatch(text):
-                symbols = fragment.decode("latin-1").translate(self._symbol_table)
-                ids = [token.id for token in self._model.tokenize(symbols)]
-                self._cache[fragment] = np.array(ids, "<u4").tobytes()
+            if self._words_are_plain and is_word(text):
+                # ASCII letters are their own symbols; only the space and other bytes are not.
+                symbols = "\u0120" + text[1:] if fragment.isascii() and text[0] == " " else (
+                    text if fragment.isascii() else fragment.decode("latin-1").translate(self._symbol_table))
+                self._cache[fragment] = b"".join([packed[token.id] for token in tokenize(symbols)])
             else:
                 rest.append((fragment, text))
         encoded = self._tokenizer.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
@@ -127,10 +130,10 @@ class BoundaryEncoder:
         fragments = [data[a:b] for a, b in zip(bounds, bounds[1:])]
         if len(self._cache) > self._cache_entries:
             self._cache.clear()
-        new = list({*fragments}.difference(self._cache))
-        if new:
-            self._encode_new(new)
-        ids = list(map(self._cache.__getitem__, fragments))
+        ids = list(map(self._cache.get, fragments))
+        if None in ids:
+            self._encode_new(list({f for f, known in zip(fragments, ids) if known is None}))
+            ids = list(map(self._cache.__getitem__, fragments))
         first = np.searchsorted(cuts, offsets).tolist()
         return [b"".join(ids[a:b]) for a, b in zip(first, first[1:])]
 
