@@ -201,7 +201,7 @@ WITH mx AS (SELECT m.file_name, w.path, m.n_image_entries FROM ({MIXED_CONTENT_S
             JOIN ({files.WINNERS_SQL}) w USING (file_name) WHERE NOT m.failed)
 SELECT mx.file_name, d.image_index, d.n_bytes,
        CASE WHEN d.error IS NOT NULL THEN
-         left(format('image {{}} in {{}} skipped: {{}}', d.image_index, mx.file_name, d.error), 150) END AS warning
+         left(format('{{}} (entry {{}} of {{}})', d.error, d.image_index, mx.file_name), 150) END AS warning
 FROM mx JOIN ({DECODED_ENTRIES_SQL}) d ON d.path = mx.path
 WHERE d.error IS NOT NULL OR d.n_bytes >= 5000
 """

@@ -72,8 +72,8 @@ def extract_images(mixed: DataFrame, settings: config.Settings = config.DEFAULT)
         .select("file_name", "path", "images")
     exploded = explode_images(usable)
     decoded = decode_images(exploded.repartition("file_name", "image_index"))
-    warning = F.substring(F.format_string("image %d in %s skipped: %s", F.col("image_index"),
-                                          F.col("file_name"), F.col("error")), 1, settings.warning_chars)
+    warning = F.substring(F.format_string("%s (entry %d of %s)", F.col("error"),
+                                          F.col("image_index"), F.col("file_name")), 1, settings.warning_chars)
     rows = decoded.filter(F.col("error").isNotNull() | (F.col("n_bytes") >= settings.min_image_bytes))
     return rows.select("file_name", "path", "image_index", "n_bytes",
                        F.when(F.col("error").isNotNull(), warning).alias("warning"), "image_bytes")
@@ -110,6 +110,8 @@ def write_image_files(kept: DataFrame, root: str) -> DataFrame:
     whole, so a retried task rewrites identical files.  Returns
     ``file_name, image_index, image_path, n_bytes`` with paths relative to root.
     """
+    from urllib.parse import urlsplit
+
     import pyarrow.fs as pafs
 
     rows = image_paths(kept).select("file_name", "image_index", "image_path", "image_bytes")
@@ -118,7 +120,9 @@ def write_image_files(kept: DataFrame, root: str) -> DataFrame:
     def write(batches):
         import pandas as pd
 
-        fs, prefix = pafs.FileSystem.from_uri(base) if "://" in base else (pafs.LocalFileSystem(), base)
+        # Hadoop writes local URIs with one slash, which Arrow does not take.
+        local = not urlsplit(base).scheme or base.startswith("file:")
+        fs, prefix = (pafs.LocalFileSystem(), urlsplit(base).path) if local else pafs.FileSystem.from_uri(base)
         made = set()
         for pdf in batches:
             sizes = []

@@ -1,72 +1,53 @@
-"""The run log agrees with the run's own counts, failures and warnings."""
+"""The run report agrees with the run's own counts, failures and warnings."""
 
 import os
-import re
 
 import pytest
 
 from docweave.jobs import files, layouts, ledger, run
+from docweave.plans.ingest import OUTCOME_SCHEMA, ledger_errors
+from docweave.plans.report import run_report
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_run_report_lines_match_the_run(spark, data_dir, folder):
+def test_report_matches_the_run(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
-    lines = [r.message for r in run.run_report(spark, root).collect()]
-    n_queued = files.discover_files(spark, root).count()
-    by_type = {r.doc_type: r.n_files for r in run.count_by_doc_type(spark, root).collect()}
-    n_failed = ledger.record_file_errors(spark, root).count()
-    # The log covers the files this run queued; warnings of other eligible files are not in it.
+    rows = run.run_report(spark, root).collect()
+    of = lambda event: [r for r in rows if r.event == event]
     queued = files.discover_files(spark, root).select("file_name")
-    n_warned = layouts.collect_image_warnings(spark, root).join(queued, "file_name", "left_semi").count()
-
-    assert lines[0] == f"[1/6] {n_queued} new file(s) queued"
-    assert lines[1] == (f"[2/6] {n_queued} file(s) ready" if n_queued else "[2/6] No new files -- skipping")
-    assert lines[-3:] == ["[4/6] All files classified and parsed",
-                          "[5/6] Search corpus built -- embeddings complete",
-                          "[6/6] Keyword and vector indexes rebuilt"]
-
-    def count_line(pattern):
-        found = [int(m.group(1)) for m in (re.fullmatch(pattern, ln) for ln in lines) if m]
-        assert len(found) <= 1
-        return found[0] if found else 0
+    assert [r.n for r in of("queued")] == [queued.count()]
+    failed = {r.file_name: r.error_msg for r in ledger.record_file_errors(spark, root).collect()}
+    assert {r.file_name: r.detail[:2000] for r in of("extraction_failed")} == failed
+    # Unreadable PDFs can have good parser results; the run leaves them for the next one.
+    by_type = {r.doc_type: r.n_files for r in run.count_by_doc_type(spark, root).collect()}
+    assert sum(r.n for r in of("extracted")) + len(of("unreadable")) == sum(by_type.values())
+    # Warnings of files that this run did not queue are not in its report.
+    warned = layouts.collect_image_warnings(spark, root).join(queued, "file_name", "left_semi")
+    assert {(r.file_name, r.image_index, r.detail) for r in of("image_left_out")} == {tuple(r) for r in warned.collect()}
+    assert [r.step for r in rows] == sorted(r.step for r in rows)
 
-    assert count_line(r"\[4a/6\] (\d+) text/markdown file\(s\) read directly") == by_type.get("TEXT", 0)
-    assert count_line(r"\[4b/6\] (\d+) scanned PDF\(s\) processed with OCR") == by_type.get("SCANNED", 0)
-    assert count_line(r"\[4c/6\] (\d+) plain text PDF\(s\) parsed with LAYOUT") == by_type.get("DIGITAL", 0)
-    assert count_line(r"\[4d/6\] (\d+) mixed PDF\(s\) processed with image extraction and image embedding") \
-        == by_type.get("MIXED", 0)
-    errors = [ln for ln in lines if ln.startswith("  ERROR reading ") or ln.startswith("  ERROR processing ")]
-    assert len(errors) == n_failed > 0
-    assert sum(ln.startswith("  WARNING: ") for ln in lines) == n_warned
-    mixed_lines = [ln for ln in lines if re.fullmatch(r"  .+: \d+ image vector\(s\) stored", ln)]
-    assert len(mixed_lines) == by_type.get("MIXED", 0)
 
+OUTCOMES = [("m.pdf", "/stage/m.pdf", "pdf", "MIXED", "text", 120, True, 3, False, None, False),
+            ("t.txt", "/stage/t.txt", "text", "TEXT", "hello", 5, False, None, False, None, False),
+            ("bad.pdf", "/stage/bad.pdf", "pdf", None, None, None, None, None, True, "parser failed", True),
+            ("gone.pdf", "/stage/gone.pdf", "pdf", "DIGITAL", "text", 70, False, None, False, None, True)]
 
-def test_report_lists_warnings_and_stored_images_per_file(spark):
-    from docweave.plans.ingest import OUTCOME_SCHEMA
-    from docweave.plans.report import run_report
 
-    queued = spark.createDataFrame([("m.pdf",), ("t.txt",), ("bad.pdf",)], "file_name string")
-    outcomes = spark.createDataFrame(
-        [("m.pdf", "/stage/m.pdf", "pdf", "MIXED", "text", 120, True, 3, False, None),
-         ("t.txt", "/stage/t.txt", "text", "TEXT", "hello", 5, False, None, False, None),
-         ("bad.pdf", "/stage/bad.pdf", "pdf", None, None, None, None, None, True, "parser failed")],
-        OUTCOME_SCHEMA)
-    extracted = spark.createDataFrame(
-        [("m.pdf", 0, None), ("m.pdf", 2, "image 2 in m.pdf skipped: invalid base64 payload")],
-        "file_name string, image_index int, warning string")
+def test_events_of_hand_made_outcomes(spark):
+    outcomes = spark.createDataFrame(OUTCOMES, OUTCOME_SCHEMA)
+    extracted = spark.createDataFrame([("m.pdf", 0, None), ("m.pdf", 2, "invalid payload")],
+                                      "file_name string, image_index int, warning string")
     stored = spark.createDataFrame([("m.pdf", 0)], "file_name string, image_index int")
-    out = run_report(queued, outcomes, extracted, stored).orderBy("step_order", "file_name", "seq").collect()
-    messages = [r.message for r in out]
-    assert messages[0] == "[1/6] 3 new file(s) queued"
-    assert "[4a/6] 1 text/markdown file(s) read directly" in messages
-    assert "  m.pdf: text_len=120, has_images=True" in messages
-    assert "  WARNING: image 2 in m.pdf skipped: invalid base64 payload" in messages
-    assert "  m.pdf: 1 image vector(s) stored" in messages
-    assert "  ERROR processing bad.pdf: parser failed" in messages
-    assert "[4d/6] 1 mixed PDF(s) processed with image extraction and image embedding" in messages
-    # Within a file's block: evidence first, then warnings by position, then the stored count.
-    block = [r.message for r in out if r.file_name == "m.pdf"]
-    assert block == ["  m.pdf: text_len=120, has_images=True",
-                     "  WARNING: image 2 in m.pdf skipped: invalid base64 payload",
-                     "  m.pdf: 1 image vector(s) stored"]
+    rows = {tuple(r) for r in run_report(outcomes.select("file_name"), outcomes, extracted, stored).collect()}
+    assert rows == {
+        (1, "queued", None, None, 4, None),
+        (2, "extracted", None, None, 1, "MIXED"), (2, "extracted", None, None, 1, "TEXT"),
+        (2, "extraction_failed", "bad.pdf", None, None, "parser failed"), (2, "unreadable", "gone.pdf", None, None, None),
+        (3, "classified", "m.pdf", None, 120, "MIXED"), (3, "classified", "gone.pdf", None, 70, "DIGITAL"),
+        (4, "image_left_out", "m.pdf", 2, None, "invalid payload"), (4, "images_stored", "m.pdf", None, 1, None),
+        (5, "searchable", None, None, 2, None)}
+
+
+def test_the_parsers_message_wins_over_unreadable_bytes(spark):
+    errors = dict(map(tuple, ledger_errors(spark.createDataFrame(OUTCOMES, OUTCOME_SCHEMA)).collect()))
+    assert errors == {"bad.pdf": "parser failed", "gone.pdf": "file could not be read: no content"}
