@@ -21,9 +21,6 @@ IMAGE_FOLDER = "tmp_images"
 # Ledger statuses, in pipeline order, plus the failure state.
 STATUSES = ("PENDING", "PAGINATED", "EMBEDDED", "INDEXED", "ERROR")
 
-# Document types assigned by classification.
-DOC_TYPES = ("TEXT", "DIGITAL", "SCANNED", "MIXED")
-
 # Characters stripped before measuring text length: exactly those for which
 # Python's str.isspace() is true (ASCII controls 0x09-0x0D and 0x1C-0x1F,
 # space, NEL, no-break space and the Unicode space separators).

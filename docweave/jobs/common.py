@@ -28,12 +28,6 @@ def winners(t: Tables, settings: config.Settings = config.DEFAULT) -> DataFrame:
     return discover.distinct_documents(eligible(t, settings))
 
 
-def winners_by_route(t: Tables, route: str) -> DataFrame:
-    from docweave.functions import names
-
-    return winners(t).withColumn("route", names.route("file_name")).filter(F.col("route") == route)
-
-
 def empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], TABLE_SCHEMAS[table])
 

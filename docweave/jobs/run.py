@@ -22,7 +22,7 @@ LEDGER_OUT = ["file_name", "status", "error_msg", "source_type"]
 RUN_OUTCOMES_SQL = f"""
 WITH q AS ({files.DISCOVERED_FILES_SQL}),
 qc AS (SELECT q.file_name, q.path, u.content FROM q JOIN uploads u ON u.path = q.path),
-pdf AS (SELECT file_name, path FROM qc WHERE lower(file_name) LIKE '%.pdf' AND content IS NOT NULL),
+pdf AS (SELECT file_name, path FROM qc WHERE lower(file_name) LIKE '%.pdf'),
 cls AS (SELECT c.file_name, c.doc_type, pdf.path FROM ({layouts.CLASSIFIED_PDFS_SQL}) c
         JOIN pdf USING (file_name) WHERE NOT c.failed),
 first AS (SELECT path, text FROM ({layouts.LAYOUT_TEXT_SQL}) WHERE pass = 1)
@@ -43,7 +43,7 @@ WHERE NOT m.failed
 RUN_FAILED_SQL = f"""
 WITH q AS ({files.DISCOVERED_FILES_SQL}),
 qc AS (SELECT q.file_name, q.path, u.content FROM q JOIN uploads u ON u.path = q.path),
-pdf AS (SELECT file_name FROM qc WHERE lower(file_name) LIKE '%.pdf' AND content IS NOT NULL)
+pdf AS (SELECT file_name FROM qc WHERE lower(file_name) LIKE '%.pdf')
 SELECT file_name FROM qc WHERE lower(file_name) NOT LIKE '%.pdf' AND try(decode(content)) IS NULL
 UNION SELECT file_name FROM qc WHERE lower(file_name) LIKE '%.pdf' AND content IS NULL
 UNION SELECT c.file_name FROM ({layouts.CLASSIFIED_PDFS_SQL}) c JOIN pdf USING (file_name) WHERE c.failed
@@ -51,11 +51,11 @@ UNION SELECT o.file_name FROM ({layouts.OCR_TEXT_SQL}) o JOIN pdf USING (file_na
 UNION SELECT m.file_name FROM ({layouts.MIXED_CONTENT_SQL}) m JOIN pdf USING (file_name) WHERE m.failed
 """
 
-# The message of each queued name that fails, by the step where it fails.
-RUN_FAILURES_SQL = f"""
+# The message of each queued name whose extraction fails, by the step where it fails.
+EXTRACTION_FAILURES_SQL = f"""
 WITH q AS ({files.DISCOVERED_FILES_SQL}),
 qc AS (SELECT q.file_name, q.path, u.content FROM q JOIN uploads u ON u.path = q.path),
-pdf AS (SELECT file_name, path FROM qc WHERE lower(file_name) LIKE '%.pdf' AND content IS NOT NULL),
+pdf AS (SELECT file_name, path FROM qc WHERE lower(file_name) LIKE '%.pdf'),
 l1 AS (SELECT path, error FROM ({layouts.LATEST_LAYOUTS_SQL}) WHERE pass = 1),
 l2 AS (SELECT path, error FROM ({layouts.LATEST_LAYOUTS_SQL}) WHERE pass = 2),
 o AS (SELECT path, ocr_json, error FROM ocr_results)
@@ -63,8 +63,6 @@ SELECT file_name, CASE WHEN content IS NULL THEN 'file could not be read: no con
                        ELSE 'file is not valid UTF-8 text' END AS error
 FROM qc WHERE lower(file_name) NOT LIKE '%.pdf' AND try(decode(content)) IS NULL
 UNION ALL
-SELECT file_name, 'file could not be read: no content' FROM qc WHERE lower(file_name) LIKE '%.pdf' AND content IS NULL
-UNION ALL
 SELECT c.file_name, coalesce(l1.error, 'parser result is not a JSON object')
 FROM ({layouts.CLASSIFIED_PDFS_SQL}) c JOIN pdf USING (file_name) JOIN l1 ON l1.path = pdf.path WHERE c.failed
 UNION ALL
@@ -77,9 +75,19 @@ SELECT m.file_name, CASE WHEN l2.path IS NULL THEN 'no image-extraction result f
 FROM ({layouts.MIXED_CONTENT_SQL}) m JOIN pdf USING (file_name) LEFT JOIN l2 ON l2.path = pdf.path WHERE m.failed
 """
 
+# The same, with the PDFs that were parsed but whose bytes cannot be read.
+RUN_FAILURES_SQL = f"""
+WITH e AS ({EXTRACTION_FAILURES_SQL})
+SELECT * FROM e
+UNION ALL
+SELECT q.file_name, 'file could not be read: no content'
+FROM ({files.DISCOVERED_FILES_SQL}) q JOIN uploads u ON u.path = q.path
+WHERE lower(q.file_name) LIKE '%.pdf' AND u.content IS NULL AND q.file_name NOT IN (SELECT file_name FROM e)
+"""
+
 RECORDED_ERRORS_SQL = f"""
 SELECT file_name, 'ERROR' AS status, left(error, 2000) AS error_msg, TIMESTAMP '2026-07-01 00:00:00' AS updated_at
-FROM ({RUN_FAILURES_SQL})
+FROM ({EXTRACTION_FAILURES_SQL})
 """
 
 # The ledger after a first run: queued names end ERROR (with the message) or INDEXED, other
@@ -187,7 +195,7 @@ FROM ({ESTIMATED_COST_SQL}) GROUP BY doc_type
 
 DOCUMENT_DIAGNOSTICS_SQL = f"""
 SELECT c.file_name, c.text_len, c.has_images, c.doc_type,
-       CAST(CASE WHEN c.doc_type = 'MIXED' AND c.file_name NOT IN (SELECT file_name FROM ({RUN_FAILED_SQL}))
+       CAST(CASE WHEN c.doc_type = 'MIXED' AND c.file_name NOT IN (SELECT file_name FROM ({EXTRACTION_FAILURES_SQL}))
                  THEN coalesce(k.n_img, 0) ELSE 0 END AS BIGINT) AS n_image_vectors
 FROM ({layouts.CLASSIFIED_PDFS_SQL}) c
 JOIN ({files.DISCOVERED_FILES_SQL}) q USING (file_name)
@@ -312,10 +320,10 @@ def document_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, root: str) -> DataFrame:
-    """The six-step log of a first run, in step order."""
+    """What a first run did, event by event, in the order of its steps."""
     plan = first_run_plan(spark, root)
     return build_report(plan.queued, plan.outcomes, plan.extracted_images, plan.image_vectors_new) \
-        .orderBy("step_order", "file_name", "seq")
+        .orderBy("step", "event", "file_name", "image_index")
 
 
 # Calls each document type needs: layout parses, OCR passes, text embeddings.

@@ -52,8 +52,8 @@ def index_statistics(post: DataFrame, doc_tokens: DataFrame) -> DataFrame:
 
 
 def write_keyword_index(post: DataFrame, stats: DataFrame, path: str) -> None:
-    """Write postings range-partitioned and sorted by term, plus the statistics."""
-    (post.repartitionByRange("term").sortWithinPartitions("term", post.columns[1])
+    """Write postings range-partitioned and sorted by term and document, plus the statistics."""
+    (post.repartitionByRange("term", post.columns[1]).sortWithinPartitions("term", post.columns[1])
      .write.mode("overwrite").parquet(f"{path}/postings"))
     stats.write.mode("overwrite").parquet(f"{path}/statistics")
 

@@ -35,7 +35,7 @@ from docweave.operators.search import bounded_broadcast
 from docweave.sources.files import list_files, read_text_files
 
 OUTCOME_SCHEMA = ("file_name string, path string, route string, doc_type string, text string, "
-                  "text_len int, has_images boolean, n_image_entries int, failed boolean, error string")
+                  "text_len int, has_images boolean, n_image_entries int, failed boolean, error string, unreadable boolean")
 
 NO_CONTENT_ERROR = "file could not be read: no content"
 
@@ -98,7 +98,7 @@ def plan_run(inputs: RunInputs, now: _dt.datetime,
     all_parsed = inputs.parsed.unionByName(parsed_new)
     corpus_new = build_search_corpus(all_parsed, inputs.corpus, now, settings)
     failures = outcomes.rows.filter(F.col("failed")).select("file_name", "error")
-    ledger_err = led.record_file_errors(ledger_ready, failures, now, settings.error_chars)
+    ledger_err = led.record_file_errors(ledger_ready, ledger_errors(outcomes.rows), now, settings.error_chars)
     ledger_after = led.bulk_advance(ledger_err, now)
     return RunPlan(now, settings, queued, prior, catalog_new, outcomes.rows, pdf_classes, mixed,
                    extracted, image_vectors_new, parsed_new, corpus_new, failures, ledger_after)
@@ -129,17 +129,6 @@ def plan_outcomes(files: DataFrame, layouts: DataFrame, ocr: DataFrame,
 
     pdf_in = files.filter(F.col("route") == "pdf")
     classes = layout.classify_pdfs(pdf_in.select("file_name", "path"), layouts, settings)
-    # Unreadable files fail whatever their parser result says; their
-    # classification evidence is kept for diagnostics.
-    unreadable = (pdf_in.filter(F.col("content").isNull()).select("file_name", "path")
-                  .join(classes.filter(~F.col("failed")).select("file_name", "text_len", "has_images", "doc_type"),
-                        "file_name", "left")
-                  .select("file_name", "path", F.lit("pdf").alias("route"), "doc_type",
-                          F.lit(None).cast("string").alias("text"), "text_len", "has_images",
-                          F.lit(None).cast("int").alias("n_image_entries"),
-                          F.lit(True).alias("failed"), F.lit(NO_CONTENT_ERROR).alias("error")))
-    classes_readable = classes.join(pdf_in.filter(F.col("content").isNotNull()).select("file_name"),
-                                    "file_name", "left_semi")
 
     def rows_of(df: DataFrame, doc_type, text, n_entries=None) -> DataFrame:
         return df.select(
@@ -148,9 +137,9 @@ def plan_outcomes(files: DataFrame, layouts: DataFrame, ocr: DataFrame,
             (n_entries if n_entries is not None else F.lit(None).cast("int")).alias("n_image_entries"),
             F.col("failed"), F.col("error"))
 
-    class_failed = rows_of(classes_readable.filter(F.col("failed")), F.lit(None).cast("string"),
+    class_failed = rows_of(classes.filter(F.col("failed")), F.lit(None).cast("string"),
                            F.lit(None).cast("string"))
-    ok = classes_readable.filter(~F.col("failed"))
+    ok = classes.filter(~F.col("failed"))
     digital = rows_of(ok.filter(F.col("doc_type") == "DIGITAL"), F.lit("DIGITAL"), F.col("text"))
     scanned_in = ok.filter(F.col("doc_type") == "SCANNED")
     ocr_out = layout.ocr_fallback(scanned_in.select("file_name", "path"), ocr)
@@ -162,11 +151,22 @@ def plan_outcomes(files: DataFrame, layouts: DataFrame, ocr: DataFrame,
     mixed_rows = rows_of(
         mixed.join(mixed_in.select("file_name", "text_len", "has_images"), "file_name"),
         F.lit("MIXED"), F.col("text"), F.col("n_image_entries"))
-    rows = (text_rows.unionByName(unreadable).unionByName(class_failed).unionByName(digital)
-            .unionByName(scanned).unionByName(mixed_rows))
+    rows = (text_rows.unionByName(class_failed).unionByName(digital).unionByName(scanned)
+            .unionByName(mixed_rows))
+    # A PDF may have a good parser result although its bytes cannot be read now.
+    unreadable = (pdf_in.filter(F.col("content").isNull())
+                  .select("file_name", F.lit(True).alias("unreadable")))
+    rows = (rows.join(unreadable, "file_name", "left")
+            .withColumn("unreadable", F.coalesce("unreadable", F.lit(False))))
     return Outcomes(rows, classes, mixed)
 
 
+def ledger_errors(outcomes: DataFrame) -> DataFrame:
+    """``file_name, error`` of the files a run marks ERROR: failed extraction or unreadable bytes."""
+    return (outcomes.filter(F.col("failed") | F.col("unreadable"))
+            .select("file_name", F.coalesce("error", F.lit(NO_CONTENT_ERROR)).alias("error")))
+
+
 def store_parsed(outcomes: DataFrame, parsed: DataFrame, settings: config.Settings,
                  now: _dt.datetime) -> DataFrame:
     """Parsed-table rows for successful outcomes not yet stored, text capped."""
@@ -246,7 +246,9 @@ def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
     outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(out_path)
     mixed_path = store.staging(run_id, "mixed")
     plan.mixed.write.mode("overwrite").parquet(mixed_path)
-    mixed = spark.read.parquet(mixed_path)
+    # Unreadable files are tried again by the next run, so nothing of them is stored.
+    readable = outcomes.filter(~F.col("unreadable"))
+    mixed = spark.read.parquet(mixed_path).join(readable.select("file_name"), "file_name", "left_semi")
     img_path = store.staging(run_id, "images")
     images.extract_images(mixed, settings).write.mode("overwrite").parquet(img_path)
     extracted = spark.read.parquet(img_path)
@@ -257,7 +259,7 @@ def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
 
     image_vectors_new = store_image_vectors(embed_images(kept, settings=settings), inputs.image_vectors,
                                             settings.stage_prefix, now, settings.image_dim)
-    parsed_new = store_parsed(outcomes, inputs.parsed, settings, now)
+    parsed_new = store_parsed(readable, inputs.parsed, settings, now)
     store.write("catalog", plan.catalog_new, run_id)
     store.write("parsed", parsed_new, run_id)
     store.write("image_vectors", image_vectors_new, run_id)
@@ -265,11 +267,10 @@ def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
     corpus_new = build_search_corpus(committed_parsed, inputs.corpus, now, settings)
     store.write("corpus", corpus_new, run_id)
 
-    failures = outcomes.filter(F.col("failed")).select("file_name", "error")
     ledger_ready = led.advance_status(led.upsert_ledger(plan.ledger_before, queued_df, now),
                                       "PAGINATED", now, files=queued_df)
-    ledger_after = led.bulk_advance(led.record_file_errors(ledger_ready, failures, now, settings.error_chars),
-                                    now)
+    ledger_after = led.bulk_advance(led.record_file_errors(ledger_ready, ledger_errors(outcomes), now,
+                                                           settings.error_chars), now)
     store.write("ledger", ledger_after.unionByName(led.carried_blocking_rows(inputs.ledger)), run_id)
 
     corpus_all = inputs.corpus.unionByName(store.read("corpus", [run_id]))

@@ -30,12 +30,17 @@ TABLE_SCHEMAS = {
                "image_filepath string, source_doc string, updated_at timestamp_ntz"),
     "ledger": ("file_name string, file_size bigint, file_md5 string, source_type string, status string, "
                "error_msg string, created_at timestamp_ntz, updated_at timestamp_ntz"),
-    "report": "step_order int, step string, file_name string, seq int, message string",
+    "report": "step int, event string, file_name string, image_index int, n bigint, detail string",
 }
 
 COMMIT_SCHEMA = "run_id string, seq bigint, committed_at timestamp_ntz, queued bigint"
 
 
+def path_is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class Store:
     """Committed, run-partitioned tables under one root folder."""
 
@@ -49,7 +54,9 @@ class Store:
         try:
             return (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                     .json(f"{self.root}/commits"))
-        except AnalysisException:
+        except AnalysisException as e:
+            if not path_is_missing(e):
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def committed_runs(self, refresh: bool = False) -> list[str]:
@@ -78,7 +85,9 @@ class Store:
         schema = TABLE_SCHEMAS[table] + ", run_id string"
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
-        except AnalysisException:
+        except AnalysisException as e:
+            if not path_is_missing(e):
+                raise
             return None
 
     def read(self, table: str, runs: list[str] | None = None) -> DataFrame:

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from docweave.functions import names
 
-LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def read_file_area(spark: SparkSession, root: str, with_content: bool = True) -> DataFrame:
     """List every file under ``root`` recursively as ``path, modified_at, length, content``.

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docweave.plans.store import path_is_missing
+
 
 def _trigger(writer, trigger: str | None):
     """``None`` processes what is there and stops; otherwise a processing-time period."""
@@ -40,7 +43,9 @@ def read_latest(spark: SparkSession, out: str, key: list[str], schema: str) -> D
     """The newest row per ``key`` across the batch folders written by :func:`upsert_batches`."""
     try:
         rows = spark.read.schema(schema + ", batch bigint").parquet(out)
-    except Exception:
+    except AnalysisException as e:
+        if not path_is_missing(e):
+            raise
         return spark.createDataFrame([], schema)
     w = Window.partitionBy(*key).orderBy(F.desc("batch"))
     return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch")
