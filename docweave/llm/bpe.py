@@ -51,7 +51,7 @@ def byte_of_symbol() -> dict[str, int]:
 class BoundaryEncoder:
     """Encodes and decodes many texts at once with one tokenizer definition."""
 
-    def __init__(self, definition: str, cache_entries: int = 1_000_000):
+    def __init__(self, definition: str, cache_entries: int = 500_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -142,7 +142,7 @@ class BoundaryEncoder:
         return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def text_slices(column: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
+def text_slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
     """Runs of a text column as (first row, end row, bytes, offsets from 0), nulls as empty texts.
 
     A run holds at most ``max_bytes``, or a single longer text.
