@@ -364,3 +364,39 @@ def write_image_files(spark: SparkSession, root: str) -> DataFrame:
     manifest = f"{out}/_manifest"
     img.write_image_files(kept, out).write.mode("overwrite").parquet(manifest)
     return spark.read.parquet(manifest)
+
+
+# Scanned PDFs without a usable OCR result for their own path.
+OCR_CANDIDATES_SQL = f"""
+SELECT s.file_name, w.path, CASE WHEN o.path IS NULL THEN 'missing' ELSE 'failed' END AS reason
+FROM ({OCR_TEXT_SQL}) s JOIN ({files.WINNERS_SQL}) w USING (file_name) LEFT JOIN ocr_results o ON o.path = w.path
+WHERE s.failed
+"""
+
+
+def ocr_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Scanned PDFs to send to OCR before the next run, and why."""
+    t = Tables(spark, root)
+    scanned = _classes(t).filter(F.col("doc_type") == "SCANNED").select("file_name", "path")
+    results = t.ocr_results.select("path", (F.col("error").isNull() & F.col("ocr_json").isNotNull()).alias("usable"))
+    return (scanned.join(results, "path", "left").filter(~F.coalesce("usable", F.lit(False)))
+            .select("file_name", "path", F.when(F.col("usable").isNull(), "missing").otherwise("failed").alias("reason")))
+
+
+def usage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Metered pages and tokens per calendar month and document type, for billing trends.
+
+    A PDF's type is that of its own first parse; without a usable one it is UNKNOWN,
+    like files of other kinds.
+    """
+    t = Tables(spark, root)
+    lower = F.lower("path")
+    pdfs = t.usage_meter.filter(lower.endswith(".pdf")).select(F.col("path").alias("file_name"), "path")
+    types = lay.classify_pdfs(pdfs, t.layouts).select("path", F.col("doc_type").alias("parsed_type"))
+    doc_type = F.when(lower.endswith(".txt") | lower.endswith(".md"), "TEXT").otherwise(
+        F.coalesce("parsed_type", F.lit("UNKNOWN")))
+    total = lambda c: F.sum(F.coalesce(F.col(c).cast("bigint"), F.lit(0))).alias(c)
+    return (t.usage_meter.join(types, "path", "left")
+            .groupBy(F.trunc("metered_at", "month").alias("month"), doc_type.alias("doc_type"))
+            .agg(F.count("*").alias("n_files"), total("n_pages"), total("text_tokens"), total("image_tokens"))
+            .withColumnRenamed("n_pages", "pages"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from docweave.jobs.common import empty
+from docweave.jobs.layouts import usage_by_month
 from docweave.operators.images import write_image_files
 from docweave.operators.search import containing_documents
 from docweave.operators.vectors import kmeans_cells
@@ -68,3 +69,12 @@ def test_images_are_written_under_a_hadoop_style_local_uri(spark):
     row = write_image_files(kept, f"file:{folder}").first()
     with open(f"{folder}/{row.image_path}", "rb") as f:
         assert f.read() == b"png"
+
+
+def test_usage_by_month_loses_no_page_or_token(spark, data_dir):
+    root = f"{data_dir}/odd"
+    metered = spark.read.parquet(f"{root}/usage_meter.parquet").selectExpr(
+        "count(*)", "sum(n_pages)", "sum(text_tokens)", "sum(image_tokens)")
+    found = usage_by_month(spark, root)
+    assert tuple(found.selectExpr("sum(n_files)", "sum(pages)", "sum(text_tokens)", "sum(image_tokens)").first()) == tuple(metered.first())
+    assert found.select("month", "doc_type").distinct().count() == found.count()
