@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docweave import config
 from docweave.functions import names
-from docweave.jobs.common import RUN_CLOCK, eligible, empty, winners
+from docweave.jobs.common import RUN_CLOCK, eligible, winners
 from docweave.operators import discover
+from docweave.plans.store import Store
+from docweave.session import new_folder
 from docweave.sources import files as src
 from docweave.sources.tables import Tables
 
@@ -126,12 +127,13 @@ def discover_files(spark: SparkSession, root: str) -> DataFrame:
     return discover.discover_files(t.uploads, t.ingest_log)
 
 
-def register_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Catalog rows a first run adds for its queued names."""
+def register_documents(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Appends a catalog row for every queued name without one; returns the stored catalog."""
     t = Tables(spark, root)
+    store = store or Store(spark, new_folder(spark, "store"))
     queued = discover.discover_files(t.uploads, t.ingest_log)
-    return discover.register_documents(queued, empty(spark, "catalog"), config.DEFAULT.stage_prefix,
-                                       RUN_CLOCK)
+    return store.append("catalog", discover.register_documents(
+        queued, store.read("catalog"), config.DEFAULT.stage_prefix, RUN_CLOCK), RUN_CLOCK)
 
 
 # Text and markdown winners decoded as UTF-8; unreadable ones keep a NULL text and an error.
@@ -148,5 +150,4 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     """Text and markdown files read whole as UTF-8, unreadable ones as error rows."""
     t = Tables(spark, root)
     w = winners(t).filter(names.route("file_name") == "text").select("file_name", "path")
-    content = t.uploads.select("path", "content")
-    return src.read_text_files(w.join(content, "path"))
+    return w.join(src.text_contents(t.uploads), "path").drop("path")

@@ -9,11 +9,12 @@ from docweave import config
 from docweave.functions import names
 from docweave.functions.text import stripped_length
 from docweave.jobs import files
-from docweave.jobs.common import RUN_CLOCK, empty, winners
+from docweave.jobs.common import RUN_CLOCK, winners
 from docweave.operators import images as img
 from docweave.operators import layout as lay
 from docweave.operators.embed import embed_images as embed_images_op
 from docweave.plans import ingest
+from docweave.plans.store import Store
 from docweave.session import new_folder
 from docweave.sources import files as src
 from docweave.sources.tables import Tables
@@ -241,10 +242,17 @@ def detect_image_refs(spark: SparkSession, root: str) -> DataFrame:
     return lay.detect_image_refs(_parsed(Tables(spark, root)))
 
 
-def validate_layouts(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined layout rows with the reason and the number of identical copies."""
-    _, quarantine = lay.validate_layouts(Tables(spark, root).layouts)
-    return quarantine
+def validate_layouts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Layout rows that cannot be used, with the reason and the number of identical copies.
+
+    Writes them to ``quarantine`` under ``out`` (a new folder by default) and the usable
+    rows, with typed columns, to ``usable``.
+    """
+    out = out or new_folder(spark, "checked-layouts")
+    usable, quarantine = lay.validate_layouts(Tables(spark, root).layouts)
+    usable.write.parquet(f"{out}/usable")
+    quarantine.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def _pdf_winners(t: Tables) -> DataFrame:
@@ -264,8 +272,7 @@ def classify_documents(spark: SparkSession, root: str) -> DataFrame:
     """Document type of every extracted document: text files and classified PDFs."""
     t = Tables(spark, root)
     w = winners(t).filter(names.route("file_name") == "text").select("file_name", "path")
-    text = src.read_text_files(w.join(t.uploads.select("path", "content"), "path")) \
-        .filter(F.col("error").isNull())
+    text = w.join(src.text_contents(t.uploads), "path").filter(F.col("error").isNull())
     text_rows = text.select("file_name", stripped_length("text").alias("text_len"),
                             F.lit(False).alias("has_images"), F.lit("TEXT").alias("doc_type"))
     pdf_rows = _classes(t).filter(~F.col("failed")).select("file_name", "text_len", "has_images", "doc_type")
@@ -349,11 +356,12 @@ def embed_images(spark: SparkSession, root: str) -> DataFrame:
     return _kept_vectors(Tables(spark, root)).select("file_name", "image_index", "image_vector")
 
 
-def store_image_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Image-vector table rows a first run appends."""
-    t = Tables(spark, root)
-    return ingest.store_image_vectors(_kept_vectors(t), empty(spark, "image_vectors"),
-                                      config.DEFAULT.stage_prefix, RUN_CLOCK, config.DEFAULT.image_dim)
+def store_image_vectors(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Appends the vector of every kept image not stored yet; returns the stored vectors."""
+    store = store or Store(spark, new_folder(spark, "store"))
+    return store.append("image_vectors", ingest.store_image_vectors(
+        _kept_vectors(Tables(spark, root)), store.read("image_vectors"), config.DEFAULT.stage_prefix, RUN_CLOCK,
+        config.DEFAULT.image_dim), RUN_CLOCK)
 
 
 def write_image_files(spark: SparkSession, root: str) -> DataFrame:
@@ -400,3 +408,30 @@ def usage_by_month(spark: SparkSession, root: str) -> DataFrame:
             .groupBy(F.trunc("metered_at", "month").alias("month"), doc_type.alias("doc_type"))
             .agg(F.count("*").alias("n_files"), total("n_pages"), total("text_tokens"), total("image_tokens"))
             .withColumnRenamed("n_pages", "pages"))
+
+
+# Eligible PDFs whose first parse, or second parse if they are mixed, is missing or failed.
+PARSER_REQUESTS_SQL = f"""
+WITH pdf AS (SELECT * FROM ({files.WINNERS_SQL}) WHERE lower(file_name) LIKE '%.pdf')
+SELECT file_name, path, 1 AS pass, CASE WHEN c.file_name IS NULL THEN 'missing' ELSE 'failed' END AS reason
+FROM pdf LEFT JOIN ({CLASSIFIED_PDFS_SQL}) c USING (file_name) WHERE c.file_name IS NULL OR c.failed
+UNION ALL
+SELECT file_name, path, 2, CASE WHEN path IN (SELECT path FROM layouts WHERE pass = 2) THEN 'failed' ELSE 'missing' END
+FROM pdf JOIN ({MIXED_CONTENT_SQL}) m USING (file_name) WHERE m.failed
+"""
+
+
+def parser_requests(spark: SparkSession, root: str) -> DataFrame:
+    """PDFs to send to the parser before the next run: ``pass`` 2 asks for their images too.
+
+    The ledger is not asked, so PDFs that a run marked INDEXED without ever having a
+    parser result are listed as well.
+    """
+    t = Tables(spark, root)
+    classes = _classes(t).select("path", "failed")
+    first = (_pdf_winners(t).join(classes, "path", "left").filter(F.coalesce("failed", F.lit(True)))
+             .select("file_name", "path", F.lit(1).alias("pass")))
+    second = _mixed(t).filter("failed").select("file_name", "path", F.lit(2).alias("pass"))
+    parsed = t.layouts.select("path", "pass", F.lit(True).alias("parsed")).distinct()
+    return first.unionByName(second).join(parsed, ["path", "pass"], "left").select(
+        "file_name", "path", "pass", F.when(F.col("parsed"), "failed").otherwise("missing").alias("reason"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docweave.jobs.common import RUN_CLOCK, first_run_plan
 from docweave.operators import discover
@@ -121,10 +120,17 @@ def record_file_errors(spark: SparkSession, root: str) -> DataFrame:
     return marked.join(plan.failures.select("file_name").distinct(), "file_name", "left_semi")
 
 
-def conform_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Declared-schema violations of the ledger, counted per name and rule."""
-    _, _, counts = led.conform_ledger(Tables(spark, root).ingest_log)
-    return counts
+def conform_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Declared-schema violations of the ledger, counted per name and rule.
+
+    Writes the violating rows to ``quarantine`` under ``out`` (a new folder by default)
+    and the others, unchanged, to ``clean``.
+    """
+    out = out or new_folder(spark, "checked-ledger")
+    clean, quarantine = led.conform_ledger(Tables(spark, root).ingest_log)
+    clean.write.parquet(f"{out}/clean")
+    quarantine.write.parquet(f"{out}/quarantine")
+    return led.count_violations(spark.read.parquet(f"{out}/quarantine"))
 
 
 def ledger_status_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave import config
 from docweave.jobs import files, layouts, search
-from docweave.jobs.common import RUN_CLOCK, first_run_inputs, first_run_plan
+from docweave.jobs.common import RUN_CLOCK, first_run_inputs, first_run_plan, stored_inputs
 from docweave.operators import discover
 from docweave.plans import ingest
 from docweave.plans.report import run_report as build_report
+from docweave.plans.report import summarize_runs
+from docweave.plans.retrieval import search_store
 from docweave.plans.store import Store
 from docweave.session import new_folder
 from docweave.sources.tables import Tables
@@ -228,19 +233,10 @@ FROM ({RUN_OUTCOMES_SQL}) WHERE length(text) > 8000
 
 def _fresh_run(spark: SparkSession, root: str, stop_before_commit: bool = False,
                store: Store | None = None) -> tuple[Store, ingest.RunResult]:
-    t = Tables(spark, root)
     store = store or Store(spark, new_folder(spark, "store"))
-    base = first_run_inputs(spark, t)
-
-    def inputs(s: Store) -> ingest.RunInputs:
-        prior = s.ledger_rows()
-        return ingest.RunInputs(listing=base.listing, layouts=base.layouts, ocr=base.ocr,
-                                ledger=prior if prior is not None else base.ledger,
-                                catalog=s.read("catalog"), parsed=s.read("parsed"),
-                                image_vectors=s.read("image_vectors"), corpus=s.read("corpus"))
-
-    result = ingest.run_ingestion(spark, store, inputs, RUN_CLOCK, stop_before_commit=stop_before_commit,
-                                  write_images_to=store.path("files"))
+    base = first_run_inputs(spark, Tables(spark, root))
+    result = ingest.run_ingestion(spark, store, lambda s: stored_inputs(base, s), RUN_CLOCK,
+                                  stop_before_commit=stop_before_commit, write_images_to=store.path("files"))
     return store, result
 
 
@@ -259,14 +255,47 @@ def resume_after_crash(spark: SparkSession, root: str) -> DataFrame:
     return result.ledger.select(*LEDGER_OUT)
 
 
-def store_parsed(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed-table rows a first run appends."""
-    return first_run_plan(spark, root).parsed_new
+def store_parsed(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Appends every successfully extracted document not stored yet; returns the parsed table."""
+    store = store or Store(spark, new_folder(spark, "store"))
+    return store.append("parsed", first_run_plan(spark, root, store=store).parsed_new, RUN_CLOCK)
+
+
+def build_search_corpus(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Appends a search row for every parsed document with text and none yet; returns the corpus."""
+    store = store or Store(spark, new_folder(spark, "store"))
+    return store.append("corpus", first_run_plan(spark, root, store=store).corpus_new, RUN_CLOCK)
+
+
+# The questions answered from the rows that a first run adds to the corpus.
+SEARCH_INGESTED_SQL = f"""
+WITH documents AS (SELECT file_name AS doc_id, text FROM ({STORED_PARSED_SQL}) WHERE length(text) > 0)
+SELECT query_id, rank, doc_id AS file_name, score, text, 1 AS page_number,
+       regexp_replace(doc_id, '\\.(pdf|txt|md)$', '') AS source_doc, doc_id AS image_filepath
+FROM ({search.hybrid_ranked_sql(5)})
+"""
+
+
+def search_ingested(spark: SparkSession, root: str) -> DataFrame:
+    """Ingests the file area, then answers every question from the index that the run committed."""
+    store, _ = _fresh_run(spark, root)
+    questions = Tables(spark, root).search_queries.select("query_id", "query_text")
+    return search_store(store, questions).select(
+        "query_id", "rank", "file_name", "score", "text", "page_number", "source_doc", "image_filepath")
+
 
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each committed run queued, stored and failed, for a store ingested in two runs.
 
-def build_search_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Search-corpus rows a first run appends."""
-    return first_run_plan(spark, root).corpus_new
+    The first run sees the files modified before April 2026; the second sees them all
+    and starts from the ledger and tables that the first left.
+    """
+    store = Store(spark, new_folder(spark, "store"))
+    base = first_run_inputs(spark, Tables(spark, root))
+    early = replace(base, listing=base.listing.filter("modified_at < TIMESTAMP_NTZ '2026-04-01 00:00:00'"))
+    for inputs, now in ((early, RUN_CLOCK), (base, RUN_CLOCK + timedelta(minutes=5))):
+        ingest.run_ingestion(spark, store, lambda s: stored_inputs(inputs, s), now)
+    return summarize_runs(store.commits(), store.read_by_run("report"))
 
 
 def pending_work(spark: SparkSession, root: str) -> DataFrame:

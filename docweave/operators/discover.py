@@ -60,9 +60,8 @@ def distinct_documents(files: DataFrame) -> DataFrame:
 def basename_collisions(eligible: DataFrame) -> DataFrame:
     """Names held by two or more eligible paths, the kept path and the others in order.
 
-    ``collect_list`` here is bounded by the number of folders holding one name,
-    which is a listing property rather than data volume; the hot name is
-    pre-aggregated per partition before the shuffle.
+    The array of a name grows with the number of folders that hold it, and is built in one
+    task; :func:`distinct_documents` gives the counts alone and has no such limit.
     """
     grouped = (eligible.groupBy("file_name")
                .agg(F.count("*").alias("n_paths"),

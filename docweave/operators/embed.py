@@ -23,6 +23,11 @@ def text_codes(text: str | Column, n_chars: int = config.DEFAULT.embed_text_char
     return signed_bucket_codes(tokens(cap(t, n_chars)), dim)
 
 
+def encoder_name(settings: config.Settings = config.DEFAULT) -> str:
+    """Names the text encoder and its parameters; an index answers only questions encoded alike."""
+    return f"signed-hash-{settings.text_dim}-{settings.embed_text_chars}"
+
+
 def counts_matrix(values: np.ndarray, parents: np.ndarray, n_rows: int, dim: int) -> np.ndarray:
     """Dense (n_rows, dim) float64 matrix of signed counts from flattened codes."""
     if len(values) == 0:

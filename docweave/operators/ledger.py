@@ -138,14 +138,16 @@ def ledger_violations(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("violations", F.filter(F.array(*rules), lambda r: r.isNotNull()))
 
 
-def conform_ledger(ledger: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split a ledger into (clean rows, quarantined rows, per-name rule counts)."""
+def conform_ledger(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a ledger into clean rows and rows with the ``violations`` they are quarantined for."""
     checked = ledger_violations(ledger)
-    clean = checked.filter(F.size("violations") == 0).drop("violations")
-    quarantine = checked.filter(F.size("violations") > 0)
-    counts = (quarantine.select("file_name", F.explode("violations").alias("rule"))
-              .groupBy("file_name", "rule").agg(F.count("*").alias("n_rows")))
-    return clean, quarantine, counts
+    return checked.filter(F.size("violations") == 0).drop("violations"), checked.filter(F.size("violations") > 0)
+
+
+def count_violations(quarantine: DataFrame) -> DataFrame:
+    """``file_name, rule, n_rows`` of quarantined ledger rows."""
+    return (quarantine.select("file_name", F.explode("violations").alias("rule"))
+            .groupBy("file_name", "rule").agg(F.count("*").alias("n_rows")))
 
 
 def ledger_status_counts(ledger: DataFrame) -> DataFrame:

@@ -31,8 +31,7 @@ from docweave.functions import names
 from docweave.functions.text import cap, stripped_length
 from docweave.operators import discover, images, layout, ledger as led
 from docweave.operators.embed import embed_images, embed_text
-from docweave.operators.search import bounded_broadcast
-from docweave.sources.files import list_files, read_text_files
+from docweave.sources.files import text_contents
 
 OUTCOME_SCHEMA = ("file_name string, path string, route string, doc_type string, text string, "
                   "text_len int, has_images boolean, n_image_entries int, failed boolean, error string, unreadable boolean")
@@ -84,11 +83,9 @@ def plan_run(inputs: RunInputs, now: _dt.datetime,
     ledger_ready = led.advance_status(ledger_q, "PAGINATED", now, files=queued)
     catalog_new = discover.register_documents(queued, inputs.catalog, settings.stage_prefix, now)
 
-    # Files to extract: queued names that have no parsed row yet (first write wins).
-    work = discover.pending_work(queued, inputs.parsed).withColumn("route", names.route("file_name"))
-    work_b = bounded_broadcast(work.select("path", "file_name", "route"), settings.broadcast_rows)
-    content = inputs.listing.select("path", "content").join(work_b, "path")
-    outcomes = plan_outcomes(content, inputs.layouts, inputs.ocr, settings)
+    work = queued.withColumn("route", names.route("file_name"))
+    outcomes = plan_outcomes(work.select("path", "file_name", "route"), inputs.listing, inputs.layouts, inputs.ocr,
+                             settings)
     pdf_classes, mixed = outcomes.pdf_classes, outcomes.mixed
     extracted = images.extract_images(mixed, settings)
     kept = extracted.filter(F.col("warning").isNull())
@@ -111,17 +108,14 @@ class Outcomes:
     mixed: DataFrame
 
 
-def plan_outcomes(files: DataFrame, layouts: DataFrame, ocr: DataFrame,
+def plan_outcomes(files: DataFrame, listing: DataFrame, layouts: DataFrame, ocr: DataFrame,
                   settings: config.Settings = config.DEFAULT) -> Outcomes:
-    """Per-file extraction outcome of ``files`` (``file_name, path, route, content``).
+    """Per-file extraction outcome of ``files`` (``file_name, path, route``), whose bytes are in ``listing``.
 
     Returns the outcome rows (schema :data:`OUTCOME_SCHEMA`), the PDF
     classification and the MIXED rows with their second-pass image lists.
     """
-    text_in = files.filter(F.col("route") == "text")
-    text = read_text_files(text_in.select("file_name", "content")).join(
-        text_in.select("file_name", "path"), "file_name")
-    text_rows = text.select(
+    text_rows = files.filter(F.col("route") == "text").join(text_contents(listing), "path").select(
         "file_name", "path", F.lit("text").alias("route"), "doc_type", "text",
         stripped_length("text").alias("text_len"), F.lit(False).alias("has_images"),
         F.lit(None).cast("int").alias("n_image_entries"),
@@ -154,9 +148,9 @@ def plan_outcomes(files: DataFrame, layouts: DataFrame, ocr: DataFrame,
     rows = (text_rows.unionByName(class_failed).unionByName(digital).unionByName(scanned)
             .unionByName(mixed_rows))
     # A PDF may have a good parser result although its bytes cannot be read now.
-    unreadable = (pdf_in.filter(F.col("content").isNull())
-                  .select("file_name", F.lit(True).alias("unreadable")))
-    rows = (rows.join(unreadable, "file_name", "left")
+    unreadable = (listing.filter(F.col("content").isNull() & (names.route(names.basename("path")) == "pdf"))
+                  .select("path", F.lit(True).alias("unreadable")).distinct())
+    rows = (rows.join(unreadable, "path", "left")
             .withColumn("unreadable", F.coalesce("unreadable", F.lit(False))))
     return Outcomes(rows, classes, mixed)
 
@@ -246,9 +240,9 @@ def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
     outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(out_path)
     mixed_path = store.staging(run_id, "mixed")
     plan.mixed.write.mode("overwrite").parquet(mixed_path)
-    # Unreadable files are tried again by the next run, so nothing of them is stored.
-    readable = outcomes.filter(~F.col("unreadable"))
-    mixed = spark.read.parquet(mixed_path).join(readable.select("file_name"), "file_name", "left_semi")
+    # A PDF's text and images come from its parser result, so they are stored even if its
+    # bytes cannot be read now; the ledger still marks it ERROR and the next run tries again.
+    mixed = spark.read.parquet(mixed_path)
     img_path = store.staging(run_id, "images")
     images.extract_images(mixed, settings).write.mode("overwrite").parquet(img_path)
     extracted = spark.read.parquet(img_path)
@@ -259,7 +253,7 @@ def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
 
     image_vectors_new = store_image_vectors(embed_images(kept, settings=settings), inputs.image_vectors,
                                             settings.stage_prefix, now, settings.image_dim)
-    parsed_new = store_parsed(readable, inputs.parsed, settings, now)
+    parsed_new = store_parsed(outcomes, inputs.parsed, settings, now)
     store.write("catalog", plan.catalog_new, run_id)
     store.write("parsed", parsed_new, run_id)
     store.write("image_vectors", image_vectors_new, run_id)

@@ -33,6 +33,9 @@ TABLE_SCHEMAS = {
     "report": "step int, event string, file_name string, image_index int, n bigint, detail string",
 }
 
+# Run ids of single-table appends start with this; they hold no ledger.
+APPEND = "append-"
+
 COMMIT_SCHEMA = "run_id string, seq bigint, committed_at timestamp_ntz, queued bigint"
 
 
@@ -92,11 +95,15 @@ class Store:
 
     def read(self, table: str, runs: list[str] | None = None) -> DataFrame:
         """Rows of committed runs only (or of the given runs)."""
+        return self.read_by_run(table, runs).drop("run_id")
+
+    def read_by_run(self, table: str, runs: list[str] | None = None) -> DataFrame:
+        """The same rows with the ``run_id`` that wrote them."""
         runs = self.committed_runs() if runs is None else runs
         df = self._read_all(table) if runs else None
         if df is None:
-            return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
-        return df.filter(F.col("run_id").isin(runs)).drop("run_id")
+            return self.spark.createDataFrame([], TABLE_SCHEMAS[table] + ", run_id string")
+        return df.filter(F.col("run_id").isin(runs))
 
     def write(self, table: str, df: DataFrame, run_id: str) -> None:
         """Write one run's rows; rewriting the same run replaces them whole."""
@@ -104,13 +111,20 @@ class Store:
         (df.select(*cols).write.mode("overwrite")
          .parquet(f"{self.root}/{table}/run_id={_safe(run_id)}"))
 
+    def append(self, table: str, rows: DataFrame, now: _dt.datetime) -> DataFrame:
+        """Append ``rows`` as a run of their own, commit it, and return the whole stored table."""
+        run_id = f"{APPEND}{table}-{len(self.committed_runs(refresh=True)) + 1:06d}"
+        self.write(table, rows, run_id)
+        self.commit(run_id, now, 0)
+        return self.read(table)
+
     def ledger_rows(self) -> DataFrame | None:
         """The stored ledger snapshot of the latest committed run, or None before the first.
 
         Besides one row per name it may hold the older rows that keep a name
         out of the queue; this is what the next run's discovery reads.
         """
-        runs = self.committed_runs()
+        runs = [r for r in self.committed_runs() if not r.startswith(APPEND)]
         if not runs:
             return None
         return self.read("ledger", runs[-1:])

@@ -39,17 +39,27 @@ def list_files(listing: DataFrame) -> DataFrame:
     )
 
 
+def text_contents(listing: DataFrame) -> DataFrame:
+    """``path, text, doc_type, error`` of every listed text or markdown file.
+
+    Decoding is part of the scan, so no later join or shuffle carries file bytes.
+    """
+    listed = listing.select("path", "content").filter(names.route(names.basename("path")) == "text")
+    return read_text_files(listed)
+
+
 def read_text_files(files: DataFrame) -> DataFrame:
     """Decode text and markdown files whole as UTF-8, markup intact.
 
-    ``files`` carries ``file_name`` and ``content``.  A NULL or invalid UTF-8
-    content gives ``text`` NULL and an ``error``; a bad file never fails the job.
+    ``content`` is replaced by ``text``, ``doc_type`` and ``error``; the other columns
+    stay.  A NULL or invalid UTF-8 content gives ``text`` NULL and an ``error``; a bad
+    file never fails the job.
     """
     text = F.try_validate_utf8(F.col("content").cast("string"))
     error = (F.when(F.col("content").isNull(), F.lit("file could not be read: no content"))
              .when(text.isNull(), F.lit("file is not valid UTF-8 text")))
     return files.select(
-        "file_name",
+        *[c for c in files.columns if c != "content"],
         text.alias("text"),
         F.lit("TEXT").alias("doc_type"),
         error.alias("error"),

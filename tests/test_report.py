@@ -45,7 +45,7 @@ def test_events_of_hand_made_outcomes(spark):
         (2, "extraction_failed", "bad.pdf", None, None, "parser failed"), (2, "unreadable", "gone.pdf", None, None, None),
         (3, "classified", "m.pdf", None, 120, "MIXED"), (3, "classified", "gone.pdf", None, 70, "DIGITAL"),
         (4, "image_left_out", "m.pdf", 2, None, "invalid payload"), (4, "images_stored", "m.pdf", None, 1, None),
-        (5, "searchable", None, None, 2, None)}
+        (5, "searchable", None, None, 3, None)}
 
 
 def test_the_parsers_message_wins_over_unreadable_bytes(spark):
