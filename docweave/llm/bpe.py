@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,18 @@ def byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(shifted)}
 
 
+class _FragmentIds(dict):
+    """Packed ids by fragment; a fragment is encoded when it is first looked up."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, fragment: bytes) -> bytes:
+        ids = self[fragment] = self._encode(fragment)
+        return ids
+
+
 class BoundaryEncoder:
     """Encodes and decodes many texts at once with one tokenizer definition."""
 
@@ -67,7 +79,7 @@ class BoundaryEncoder:
             self.tokens[i] = symbol.encode() if symbol in added else bytes(map(symbols.__getitem__, symbol))
         self._packed = [i.to_bytes(4, "little") for i in range(len(self.tokens))]
         self._certain = self._certain_cuts()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _FragmentIds(self._encode_fragment)
         self._cache_entries = cache_entries
 
     def _certain_cuts(self) -> np.ndarray:
@@ -98,21 +110,25 @@ class BoundaryEncoder:
         flags[line + 1] = True
         return flags
 
-    def _encode_new(self, fragments: list[bytes]) -> None:
-        rest = []
-        is_word, tokenize, packed = _WORD.fullmatch, self._model.tokenize, self._packed
-        for fragment in fragments:
-            text = fragment.decode("utf-8", "replace")
-            if self._words_are_plain and is_word(text):
-                # ASCII letters are their own symbols; only the space and other bytes are not.
-                symbols = "\u0120" + text[1:] if fragment.isascii() and text[0] == " " else (
-                    text if fragment.isascii() else fragment.decode("latin-1").translate(self._symbol_table))
-                self._cache[fragment] = b"".join([packed[token.id] for token in tokenize(symbols)])
-            else:
-                rest.append((fragment, text))
-        encoded = self._tokenizer.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
-        for (fragment, _), encoding in zip(rest, encoded):
-            self._cache[fragment] = np.array(encoding.ids, "<u4").tobytes()
+    def _encode_fragment(self, fragment: bytes) -> bytes:
+        text = fragment.decode("utf-8", "replace")
+        if not (self._words_are_plain and _WORD.fullmatch(text)):
+            encoding, = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoding.ids, "<u4").tobytes()
+        # ASCII letters are their own symbols; only the space and other bytes are not.
+        symbols = "\u0120" + text[1:] if fragment.isascii() and text[0] == " " else (
+            text if fragment.isascii() else fragment.decode("latin-1").translate(self._symbol_table))
+        packed = self._packed
+        return b"".join([packed[token.id] for token in self._model.tokenize(symbols)])
+
+    @staticmethod
+    def _fragments(data: bytes, view: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+        """``data`` between each two neighbouring ``cuts``, the first and last of which are its ends."""
+        if b"\xff" in data:  # not valid UTF-8
+            bounds = cuts.tolist()
+            return [data[a:b] for a, b in zip(bounds, bounds[1:])]
+        # Splitting at a byte that no text holds is faster than slicing.
+        return np.insert(view, cuts[1:-1], 0xFF).tobytes().split(b"\xff")
 
     def encode(self, data: bytes, offsets: np.ndarray) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers.
@@ -126,14 +142,9 @@ class BoundaryEncoder:
         flags = self.cuts(view)
         flags[offsets] = True
         cuts = np.flatnonzero(flags)
-        bounds = cuts.tolist()
-        fragments = [data[a:b] for a, b in zip(bounds, bounds[1:])]
         if len(self._cache) > self._cache_entries:
             self._cache.clear()
-        ids = list(map(self._cache.get, fragments))
-        if None in ids:
-            self._encode_new(list({f for f, known in zip(fragments, ids) if known is None}))
-            ids = list(map(self._cache.__getitem__, fragments))
+        ids = list(map(self._cache.__getitem__, self._fragments(data, view, cuts)))
         first = np.searchsorted(cuts, offsets).tolist()
         return [b"".join(ids[a:b]) for a, b in zip(first, first[1:])]
 
