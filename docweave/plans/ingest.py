@@ -31,7 +31,7 @@ from docweave.functions import names
 from docweave.functions.text import cap, stripped_length
 from docweave.operators import discover, images, layout, ledger as led
 from docweave.operators.embed import embed_images, embed_text
-from docweave.sources.files import text_contents
+from docweave.sources.files import text_contents, unreadable_pdfs
 
 OUTCOME_SCHEMA = ("file_name string, path string, route string, doc_type string, text string, "
                   "text_len int, has_images boolean, n_image_entries int, failed boolean, error string, unreadable boolean")
@@ -148,8 +148,7 @@ def plan_outcomes(files: DataFrame, listing: DataFrame, layouts: DataFrame, ocr:
     rows = (text_rows.unionByName(class_failed).unionByName(digital).unionByName(scanned)
             .unionByName(mixed_rows))
     # A PDF may have a good parser result although its bytes cannot be read now.
-    unreadable = (listing.filter(F.col("content").isNull() & (names.route(names.basename("path")) == "pdf"))
-                  .select("path", F.lit(True).alias("unreadable")).distinct())
+    unreadable = unreadable_pdfs(listing).withColumn("unreadable", F.lit(True))
     rows = (rows.join(unreadable, "path", "left")
             .withColumn("unreadable", F.coalesce("unreadable", F.lit(False))))
     return Outcomes(rows, classes, mixed)

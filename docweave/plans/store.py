@@ -31,8 +31,12 @@ TABLE_SCHEMAS = {
     "ledger": ("file_name string, file_size bigint, file_md5 string, source_type string, status string, "
                "error_msg string, created_at timestamp_ntz, updated_at timestamp_ntz"),
     "report": "step int, event string, file_name string, image_index int, n bigint, detail string",
+    "replaced": "file_name string",
 }
 
+# Tables that hold what a run made of a file; a later run may replace a file's rows.
+FILE_TABLES = ("catalog", "parsed", "image_vectors", "corpus")
+
 # Run ids of single-table appends start with this; they hold no ledger.
 APPEND = "append-"
 
@@ -94,8 +98,21 @@ class Store:
             return None
 
     def read(self, table: str, runs: list[str] | None = None) -> DataFrame:
-        """Rows of committed runs only (or of the given runs)."""
-        return self.read_by_run(table, runs).drop("run_id")
+        """Rows of committed runs only (or of the given runs), without those that a later run replaced."""
+        rows = self.read_by_run(table, runs)
+        if runs is None and table in FILE_TABLES:
+            rows = self._current(rows)
+        return rows.drop("run_id")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Drops the rows of files that a later committed run lists in ``replaced``."""
+        replaced = self._read_all("replaced")
+        if replaced is None:
+            return rows
+        order = self.commits().select("run_id", "seq")
+        since = replaced.join(order, "run_id").groupBy("file_name").agg(F.max("seq").alias("_since"))
+        return (rows.join(order, "run_id").join(since, "file_name", "left")
+                .filter(F.col("_since").isNull() | (F.col("seq") >= F.col("_since"))).select(*rows.columns))
 
     def read_by_run(self, table: str, runs: list[str] | None = None) -> DataFrame:
         """The same rows with the ``run_id`` that wrote them."""

@@ -43,9 +43,30 @@ def text_contents(listing: DataFrame) -> DataFrame:
     """``path, text, doc_type, error`` of every listed text or markdown file.
 
     Decoding is part of the scan, so no later join or shuffle carries file bytes.
+    A listing from :func:`without_bytes` is decoded already.
     """
-    listed = listing.select("path", "content").filter(names.route(names.basename("path")) == "text")
-    return read_text_files(listed)
+    text_files = listing.filter(names.route(names.basename("path")) == "text")
+    if "content" not in listing.columns:
+        return text_files.select("path", "text", F.lit("TEXT").alias("doc_type"), "error")
+    return read_text_files(text_files.select("path", "content"))
+
+
+def unreadable_pdfs(listing: DataFrame) -> DataFrame:
+    """``path`` of every listed PDF whose bytes could not be read."""
+    readable = F.col("content").isNotNull() if "content" in listing.columns else F.col("readable")
+    return listing.filter(~readable & (names.route(names.basename("path")) == "pdf")).select("path").distinct()
+
+
+def without_bytes(listing: DataFrame) -> DataFrame:
+    """The listing with all that a run needs of ``content`` in its place: ``text, error, readable``.
+
+    One narrow pass; ``text`` and ``error`` are NULL for files other than text and markdown.
+    """
+    is_text = names.route(names.basename("path")) == "text"
+    decoded = read_text_files(listing.select("path", "modified_at", "length", "content",
+                                             F.col("content").isNotNull().alias("readable")))
+    return decoded.select("path", "modified_at", "length", F.when(is_text, F.col("text")).alias("text"),
+                          F.when(is_text, F.col("error")).alias("error"), "readable")
 
 
 def read_text_files(files: DataFrame) -> DataFrame:

@@ -31,11 +31,34 @@ def test_two_streams_on_one_store_ingest_both_files(spark):
         rows = [(f"/stage/{name}.txt", NOW, 5, b"hello")]
         spark.createDataFrame(rows, SCHEMAS["uploads"]).write.parquet(f"{base}/{name}")
         stream = listing_stream(spark, f"{base}/{name}", "parquet")
-        start_ingest_stream(spark, stream, store, inputs, f"{base}/checkpoint-{name}", trigger=None,
+        start_ingest_stream(spark, stream, store, lambda: inputs, f"{base}/checkpoint-{name}", trigger=None,
                             clock=lambda _: NOW).awaitTermination()
     assert {(r.file_name, r.status) for r in store.ledger().collect()} == {("a.txt", "INDEXED"), ("b.txt", "INDEXED")}
 
 
+def test_smallest_path_counts_whenever_it_arrives(spark):
+    """Made-up files: of each name, the smallest path arrives last and decides status and text."""
+    base = tempfile.mkdtemp(prefix="late-")
+    store = Store(spark, f"{base}/store")
+    none = {t: spark.createDataFrame([], SCHEMAS[t]) for t in ("uploads", "layouts", "ocr_results", "ingest_log")}
+    inputs = RunInputs(none["uploads"], none["layouts"], none["ocr_results"], none["ingest_log"],
+                       *(empty(spark, t) for t in ("catalog", "parsed", "image_vectors", "corpus")))
+    arrivals = [[("/stage/b/x.txt", b"old"), ("/stage/b/y.txt", b"fine"), ("/stage/b/z.txt", b"\xff")],
+                [("/stage/a/x.txt", b"new"), ("/stage/a/y.txt", b"\xff"), ("/stage/c/z.txt", b"fine")],
+                [("/stage/c/x.txt", b"late"), ("/stage/a/z.txt", b"good")]]
+    for i, files in enumerate(arrivals):
+        rows = [(path, NOW, len(content), content) for path, content in files]
+        spark.createDataFrame(rows, SCHEMAS["uploads"]).coalesce(1).write.parquet(f"{base}/landing/{i}")
+        start_ingest_stream(spark, listing_stream(spark, f"{base}/landing", "parquet"), store, lambda: inputs,
+                            f"{base}/checkpoint", trigger=None, clock=lambda _: NOW).awaitTermination()
+    assert {r.file_name: r.status for r in store.ledger().collect()} == {
+        "x.txt": "INDEXED", "y.txt": "ERROR", "z.txt": "INDEXED"}
+    for table in ("parsed", "corpus"):
+        assert sorted((r.file_name, r.text) for r in store.read(table).collect()) == [("x.txt", "new"), ("z.txt", "good")]
+    assert sorted(r.path for r in store.read("catalog").collect()) == [f"/stage/a/{n}.txt" for n in "xyz"]
+    assert "content" not in spark.read.parquet(f"{base}/store/arrivals").columns
+
+
 def test_passages_of_any_length_find_their_documents(spark):
     texts = ["The quick brown fox", "unquickly done", "quick", "Quick brownish", None]
     passages = ["quick", "quick brown", "ick br", "quick brown fox", "absent", "The quick brown"]

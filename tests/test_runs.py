@@ -94,24 +94,22 @@ def test_stream_in_batches_with_pause_equals_batch_run(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     batch_rows = _rows(run_jobs.ingest_run(spark, root))
     uploads = pd.read_parquet(os.path.join(root, "uploads.parquet"))
-    uploads["name"] = uploads["path"].str.rsplit("/", n=1).str[-1]
-    # Files sharing a name arrive together, so the smallest path is seen first.
-    first_seen = uploads.groupby("name")["modified_at"].transform("min")
-    uploads = uploads.assign(_t=first_seen).sort_values(["_t", "name", "path"])
-    groups = pd.qcut(uploads.groupby("name", sort=False).ngroup(), 3, labels=False)
+    # Arrivals are shuffled, so files that share a name come in different batches and any order.
+    uploads = uploads.sample(frac=1, random_state=5).reset_index(drop=True)
+    groups = uploads.index % 3
     landing = tempfile.mkdtemp(prefix="landing-")
     base_dir = tempfile.mkdtemp(prefix="stream-")
     store = Store(spark, f"{base_dir}/store")
     base = first_run_inputs(spark, Tables(spark, root))
 
     def drop(i):
-        part = uploads[groups == i].drop(columns=["name", "_t"])
+        part = uploads[groups == i]
         spark.createDataFrame(part, Tables(spark, root).uploads.schema).coalesce(1) \
             .write.mode("overwrite").parquet(f"{landing}/part{i}")
 
     def run_stream():
         listing = sf.listing_stream(spark, landing, "parquet", max_files_per_trigger=1)
-        q = start_ingest_stream(spark, listing.select("path", "modified_at", "length", "content"), store, base,
+        q = start_ingest_stream(spark, listing.select("path", "modified_at", "length", "content"), store, lambda: base,
                                 f"{base_dir}/checkpoint", trigger=None, clock=lambda b: NOW)
         q.awaitTermination()
 
