@@ -74,3 +74,16 @@ def test_ivf_search_recall_and_exact_scores(spark, data_dir):
         exact = {ids[j] for j in np.argsort(-S[pos[q]], kind="stable")[:10]}
         recalls.append(len(exact & by_q.get(q, set())) / 10)
     assert np.mean(recalls) >= 0.9
+
+
+def test_vector_index_holds_unit_vectors_of_the_common_length(spark, data_dir):
+    root = f"{data_dir}/odd"
+    given = [(r.vec_id, np.array(r.embedding, float)) for r in
+             spark.read.parquet(f"{root}/embeddings.parquet").where("embedding IS NOT NULL").collect()]
+    lengths = [len(v) for _, v in given]
+    common = max(set(lengths), key=lambda n: (lengths.count(n), n))
+    expected = sorted((i, tuple(np.round(v / np.linalg.norm(v), 4))) for i, v in given if len(v) == common and v.any())
+    rows = vectors.build_vector_index(spark, root).collect()
+    found = sorted((r.vec_id, tuple(r.vector)) for r in rows)
+    assert [i for i, _ in found] == [i for i, _ in expected] and {r.cell for r in rows} == {0}
+    assert np.allclose([v for _, v in found], [v for _, v in expected], atol=1e-4)

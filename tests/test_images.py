@@ -6,8 +6,12 @@ import json
 import numpy as np
 from pyspark.sql import functions as F
 
+from docweave.functions import binary
+from docweave.jobs import layouts as layout_jobs
+from docweave.jobs.search import image_search
 from docweave.operators import images, layout
 from docweave.operators.embed import embed_images
+from docweave.sources.tables import Tables
 
 
 def _mixed(spark, entries):
@@ -54,3 +58,37 @@ def test_byte_pair_vector_matches_brute_force(spark):
             counts[(257 * a + b) % 1024] += 1
         expect = counts / np.linalg.norm(counts)
         assert np.allclose(got[i], expect, atol=1e-6)
+
+
+def _histogram(blob):
+    b = np.frombuffer(bytes(blob), np.uint8).astype(int)
+    counts = np.bincount((257 * b[:-1] + b[1:]) % 1024, minlength=1024)
+    return counts / np.linalg.norm(counts)
+
+
+def test_image_search_matches_brute_force(spark, data_dir):
+    root = f"{data_dir}/odd"
+    t = Tables(spark, root)
+    stored = {(r.file_name, r.image_index): _histogram(r.image_bytes)
+              for r in layout_jobs._extracted(t).filter("warning IS NULL").collect()}
+    asked = t.image_queries.select(
+        "query_id", binary.decode_base64(binary.clean_base64("image_base64")).alias("b")).collect()
+    asked = {r.query_id: _histogram(r.b) for r in asked if r.b is not None and len(r.b) >= 2}
+    found = {}
+    for r in image_search(spark, root).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r)
+    assert stored and set(found) == set(asked)
+    for query, rows in found.items():
+        scores = {key: float(v @ asked[query]) for key, v in stored.items()}
+        assert [r.rank for r in rows] == list(range(1, min(5, len(scores)) + 1))
+        assert np.allclose([r.score for r in rows], sorted(scores.values(), reverse=True)[:5], atol=1e-5)
+        assert np.allclose([r.score for r in rows], [scores[r.file_name, r.image_index] for r in rows], atol=1e-5)
+
+
+def test_stored_image_vectors_are_those_of_the_kept_images(spark, data_dir):
+    root = f"{data_dir}/odd"
+    kept = {(r.file_name, r.image_index): _histogram(r.image_bytes)
+            for r in layout_jobs._extracted(Tables(spark, root)).filter("warning IS NULL").collect()}
+    rows = layout_jobs.store_image_vectors(spark, root).collect()
+    assert len(rows) == len(kept) and {(r.file_name, r.image_index) for r in rows} == set(kept)
+    assert all(np.allclose(r.image_vector, kept[r.file_name, r.image_index], atol=1e-6) for r in rows)
