@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from docweave.llm.words import let, without_spaces, words
 
-# Hash buckets of the n-gram counts: the model is one array of this many numbers.
-BUCKETS = 1 << 16
+# Different n-grams that share a hash bucket on average.  The model has as many buckets as
+# that takes, so that scores keep their scale however large the corpus is.
+NGRAMS_PER_BUCKET = 8
+MIN_BUCKETS = 1 << 12
+# Neighbouring buckets that are gathered as one row.
+SLICE = 1 << 12
 # Added to each bucket's count, so that unseen n-grams keep a probability.
 SMOOTHING = 1.0
-# Most trusted documents that the target is counted over (the ids are broadcast).
-TRUSTED_ROWS = 20_000
 # Documents whose mean log ratio is lower than this are rejected.
 THRESHOLD = -0.3
 MIN_WORDS = 50
@@ -36,37 +38,47 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w))
 
 
+def _ngrams(texts: DataFrame) -> DataFrame:
+    """``trusted, ngram``: a hash for each word and each pair of neighbours of ``trusted, words``."""
+    # Each word with the next one; the last word has none and gives no pair.
+    neighbours = F.arrays_zip("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))).alias("next"))
+    return (texts.select("trusted", F.explode(neighbours).alias("w"))
+            .select("trusted", F.xxhash64("w.words").alias("word"),
+                    F.when(F.col("w.next").isNotNull(), F.xxhash64("w.next")).alias("next"))
+            .select("trusted", F.explode(F.array(
+                "word", F.when(F.col("next").isNotNull(), F.xxhash64("word", "next")))).alias("ngram"))
+            .where("ngram IS NOT NULL"))
+
+
 def ratio_model(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
-    """One row, ``weights array<double>``: log p_target - log p_raw by bucket.
+    """One row: log p_target - log p_raw of a bucket is its place in ``ratios array<float>`` plus ``offset``.
 
-    ``trusted_ids`` has the id column; at most TRUSTED_ROWS of them are used, those
-    with the smallest hashes.
+    ``trusted_ids`` has the id column.  The different n-grams are counted at once,
+    since the number of buckets follows from them.
     """
-    trusted = (trusted_ids.select(F.col(id_column).alias("trusted_id")).dropna().distinct()
-               .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED_ROWS))
-    bucket = lambda *words: F.pmod(F.xxhash64(*words), F.lit(BUCKETS))
-    # Each word with the next one; the last word has none and gives no pair.
-    neighbours = F.arrays_zip("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))).alias("next"))
-    counted = (docs.select(F.col(id_column).alias("id"), words(F.col(text_column)).alias("words"))
-               .join(F.broadcast(trusted), F.col("id") == F.col("trusted_id"), "left")
-               .select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), F.explode(neighbours).alias("w"))
-               .select("trusted", F.explode(F.array(
-                   bucket("w.words"), F.when(F.col("w.next").isNotNull(), bucket(F.xxhash64("w.words"), F.xxhash64("w.next")))
-               )).alias("bucket"))
-               .where("bucket IS NOT NULL")
-               .groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("target")))
-    spark = docs.sparkSession
-    counts = (spark.range(BUCKETS).withColumnRenamed("id", "bucket").join(counted, "bucket", "left")
-              .groupBy().agg(F.sort_array(F.collect_list(F.struct(
-                  "bucket", F.coalesce("raw", F.lit(0)).alias("raw"), F.coalesce("target", F.lit(0)).alias("target")
-              ))).alias("n"), F.sum("raw").alias("raw_all"), F.sum("target").alias("target_all")))
-
-    def log_share(count: Column, total: Column) -> Column:
-        return F.log((count + SMOOTHING) / (F.coalesce(total, F.lit(0)) + SMOOTHING * BUCKETS))
-
-    return counts.select(F.transform("n", lambda b: log_share(b["target"], F.col("target_all"))
-                                     - log_share(b["raw"], F.col("raw_all"))).alias("weights"))
+    trusted = trusted_ids.select(F.col(id_column).alias("trusted_id")).dropna().distinct()
+    texts = docs.select(F.col(id_column).alias("id"), words(F.col(text_column)).alias("words"))
+    different = _ngrams(texts.withColumn("trusted", F.lit(0))).agg(F.approx_count_distinct("ngram")).first()[0]
+    buckets = max(MIN_BUCKETS, -(-different // NGRAMS_PER_BUCKET))
+    marked = (texts.join(trusted, F.col("id") == F.col("trusted_id"), "left")
+              .select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), "words"))
+    found = _ngrams(marked).select(F.pmod("ngram", F.lit(buckets)).alias("bucket"), F.lit(1).alias("raw"), "trusted")
+    # Buckets without n-grams count too.
+    every = docs.sparkSession.range(buckets).select(F.col("id").alias("bucket"), F.lit(0).alias("raw"),
+                                                    F.lit(0).cast("long").alias("trusted"))
+    slices = (found.union(every).groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("target"))
+              .groupBy(F.floor(F.col("bucket") / SLICE).alias("slice"))
+              .agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("n"),
+                   F.sum("raw").alias("raw_all"), F.sum("target").alias("target_all"))
+              # The logarithms of the totals are the same for all buckets and are taken off at the end.
+              .select("slice", "raw_all", "target_all", F.transform("n", lambda b: (
+                  F.log(b["target"] + SMOOTHING) - F.log(b["raw"] + SMOOTHING)).cast("float")).alias("ratios")))
+    return (slices.groupBy().agg(F.sort_array(F.collect_list(F.struct("slice", "ratios"))).alias("s"),
+                                 F.sum("raw_all").alias("raw_all"), F.sum("target_all").alias("target_all"))
+            .select(F.flatten("s.ratios").alias("ratios"),
+                    (F.log(F.col("raw_all") + SMOOTHING * buckets)
+                     - F.log(F.col("target_all") + SMOOTHING * buckets)).alias("offset")))
 
 
 def _repeat_words(grams: Column) -> Column:
@@ -91,25 +103,28 @@ def with_quality(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_
     Its fields: ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     score, failed`` (the fixed rules) and ``kept``.
     """
-    model = ratio_model(docs, trusted_ids, id_column, text_column).scalar()
+    model = ratio_model(docs, trusted_ids, id_column, text_column).select(F.struct("ratios", "offset")).scalar()
     text = F.coalesce(F.col(text_column), F.lit(""))
-    weight = lambda weights, h: F.get(weights, F.pmod(h, F.lit(BUCKETS)).cast("int"))
 
-    def score(hashes: Column, weights: Column) -> Column:
+    def score(hashes: Column, model: Column) -> Column:
         """The mean weight of the words and of the pairs of neighbouring words."""
-        per_word = F.transform(hashes, lambda h, i: weight(weights, h) + F.when(
-            i + 1 < F.size(hashes), weight(weights, F.xxhash64(h, F.get(hashes, i + 1)))).otherwise(0.0))
-        total = F.aggregate(per_word, F.lit(0.0), lambda total, w: total + w)
-        return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+        def mean(ratios: Column, buckets: Column) -> Column:
+            ratio = lambda h: F.get(ratios, F.pmod(h, buckets).cast("int")).cast("double")
+            per_word = F.transform(hashes, lambda h, i: ratio(h) + F.when(
+                i + 1 < F.size(hashes), ratio(F.xxhash64(h, F.get(hashes, i + 1)))).otherwise(0.0))
+            return F.aggregate(per_word, F.lit(0.0), lambda total, w: total + w) / (2 * F.size(hashes) - 1)
+
+        return F.when(F.size(hashes) > 0, let(model["ratios"], lambda r: let(
+            F.size(r), lambda n: mean(r, n))) + model["offset"]).otherwise(0.0)
 
     def repeats(hashes: Column) -> Column:
         grams = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
         return let(F.slice(grams, F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0))), lambda g: F.when(
             F.size(F.array_distinct(g)) < F.size(g), _repeat_words(g)).otherwise(F.lit(0).cast("long")))
 
-    def measures(hashes: Column) -> Column:
+    def measures(hashes: Column, model: Column) -> Column:
         return F.struct(F.size(hashes).cast("long").alias("n_words"), repeats(hashes).alias("n_repeat_words"),
-                        score(hashes, F.col("quality")).alias("score"))
+                        score(hashes, model).alias("score"))
 
     def verdicts(m: Column) -> Column:
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > REPEAT_PERCENT * m["n_words"])
@@ -122,5 +137,7 @@ def with_quality(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_
             m["n_repeat_words"].alias("n_repeat_words"), m["score"].alias("score"), failed.alias("failed"),
             (~failed & (m["score"] >= threshold)).alias("kept"))
 
-    # One expression, in which each step is computed once wherever the optimizer moves it.
-    return docs.withColumn("quality", model).withColumn("quality", let(let(word_hashes(F.col(text_column)), measures), verdicts))
+    # One expression, in which each step is computed once wherever the optimizer moves it.  It names
+    # the model's column once, so that the optimizer puts the model in place and copies it to no row.
+    return docs.withColumn("quality", model).withColumn("quality", let(F.col("quality"), lambda m: let(
+        let(word_hashes(F.col(text_column)), lambda hashes: measures(hashes, m)), verdicts)))
