@@ -34,12 +34,18 @@ class Pattern:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``alphabet`` whose windows of ``window`` characters exceed ``min_entropy`` bits."""
+    """Runs of ``alphabet`` whose windows of ``window`` characters exceed ``min_entropy`` bits.
+
+    Runs longer than ``longest`` are left to other classes, and runs that do not match
+    ``needs`` are taken for words or numbers.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_entropy: float
+    longest: int | None = None
+    needs: str = ""
 
 
 PATTERNS = (
@@ -51,9 +57,19 @@ PATTERNS = (
 )
 _DIGITS = "0123456789"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
+_MIXED = "(?=.*[0-9]).*[A-Za-z]"
+# A smaller alphabet or window has less entropy to reach.  The thresholds of the classes with
+# ``needs`` are those that at most about one random key in a hundred stays below.
 CLASSES = (
     CharacterClass("entropy_hex", _DIGITS + "abcdefABCDEF", 24, 3.0),
     CharacterClass("entropy_base64", _DIGITS + _LOWER + _LOWER.upper() + "+/_=-", 24, 4.1),
+    CharacterClass("entropy_lower", _DIGITS + _LOWER, 24, 3.4, needs=_MIXED),
+    CharacterClass("entropy_upper", _DIGITS + _LOWER.upper(), 24, 3.4, needs=_MIXED),
+    CharacterClass("entropy_hex", _DIGITS + "abcdefABCDEF", 16, 2.6, 23, _MIXED),
+    CharacterClass("entropy_lower", _DIGITS + _LOWER, 16, 3.1, 23, _MIXED),
+    CharacterClass("entropy_upper", _DIGITS + _LOWER.upper(), 16, 3.1, 23, _MIXED),
+    CharacterClass("entropy_base64", _DIGITS + _LOWER + _LOWER.upper() + "+/_=-", 16, 3.3, 23,
+                   "(?=.*[0-9])(?=.*[a-z]).*[A-Z]"),
 )
 # Candidates holding one of these are known to be no secrets: placeholders and alphabets.
 ALLOWED = r"(?i)example|placeholder|dummy|0123456789|abcdefghij|(.)\1{7}"
@@ -61,7 +77,7 @@ ALLOWED = r"(?i)example|placeholder|dummy|0123456789|abcdefghij|(.)\1{7}"
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
-def _spans(text: Column, regex: str, keep: Column | None, rank: int, kind: str,
+def _spans(text: Column, regex: str | Column, keep: Column | None, rank: int | Column, kind: str | Column,
            lengths: Column | None = None) -> Column:
     """Spans of all matches, from the pieces between them.
 
@@ -83,7 +99,7 @@ def _spans(text: Column, regex: str, keep: Column | None, rank: int, kind: str,
     spans = let(F.regexp_extract_all(text, F.lit(regex), F.lit(0)), placed)
     if keep is not None:
         spans = let(keep, lambda flags: F.filter(spans, lambda _, i: F.get(flags, i)))
-    return F.when(text.rlike(regex), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(F.rlike(text, F.lit(regex)), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _pattern_spans(text: Column, pattern: Pattern, rank: int) -> Column:
@@ -92,14 +108,28 @@ def _pattern_spans(text: Column, pattern: Pattern, rank: int) -> Column:
     return _spans(text, pattern.regex, keep, rank, pattern.kind)
 
 
+def _as_column(cls: CharacterClass, rank: int = 0) -> Column:
+    """The class as a value, so that one expression serves all classes."""
+    letters = cls.alphabet.replace("-", "\\-")
+    return F.struct(
+        F.lit(cls.kind).alias("kind"), F.lit(rank).alias("rank"), F.lit(cls.alphabet).alias("alphabet"),
+        F.lit(cls.window).alias("window"), F.lit(cls.longest or 2**31 - 1).alias("longest"), F.lit(cls.needs).alias("needs"),
+        # Possessive: a run is a candidate whole or not at all.
+        F.lit(f"[{letters}]{{{cls.window},}}+").alias("regex"),
+        (F.lit(cls.window).cast("double") * (F.log2(F.lit(float(cls.window))) - cls.min_entropy)).alias("least_sum"))
+
+
 def entropy_windows(candidate: Column, cls: CharacterClass) -> Column:
     """Merged ``start, end`` ranges of a candidate's high-entropy windows."""
-    size = len(cls.alphabet)
+    return let(_as_column(cls), lambda c: _windows(candidate, c))
+
+
+def _windows(candidate: Column, cls: Column) -> Column:
+    window = cls["window"]
     weight = lambda c: F.when(c > 0, c * F.log2(c.cast("double"))).otherwise(0.0)
-    least_sum = (F.lit(cls.window).cast("double") * (F.log2(F.lit(float(cls.window))) - cls.min_entropy))
 
     def step(codes: Column, state: Column, code: Column, i: Column) -> Column:
-        leaving = F.get(codes, i - cls.window)
+        leaving = F.get(codes, i - window)
         entered = F.get(state["counts"], code)
         more = state["sum"] - weight(entered) + weight(entered + 1)
         # The count of the leaving character as it stands after the new one came in.
@@ -107,8 +137,8 @@ def entropy_windows(candidate: Column, cls: CharacterClass) -> Column:
         total = F.when(leaving.isNull(), more).otherwise(more - weight(left) + weight(left - 1))
         counts = F.transform(state["counts"], lambda c, k: c + (k == code).cast("int")
                              - F.coalesce((k == leaving).cast("int"), F.lit(0)))
-        hit = (i >= cls.window - 1) & (total < least_sum)
-        start, last = i - (cls.window - 1), F.get(state["spans"], F.size(state["spans"]) - 1)
+        hit = (i >= window - 1) & (total < cls["least_sum"])
+        start, last = i - (window - 1), F.get(state["spans"], F.size(state["spans"]) - 1)
         joins = F.coalesce(last["end"] >= start, F.lit(False))
         head = F.when(joins, F.slice(state["spans"], F.lit(1), F.size(state["spans"]) - 1)).otherwise(state["spans"])
         grown = F.concat(head, F.array(F.struct(F.when(joins, last["start"]).otherwise(start).alias("start"),
@@ -116,28 +146,24 @@ def entropy_windows(candidate: Column, cls: CharacterClass) -> Column:
         return F.struct(counts.alias("counts"), total.alias("sum"),
                         F.when(hit, grown).otherwise(state["spans"]).alias("spans"))
 
-    codes = F.transform(F.split(candidate, ""), lambda c: F.instr(F.lit(cls.alphabet), c) - 1)
-    start = F.struct(F.array_repeat(F.lit(0), size).alias("counts"), F.lit(0.0).alias("sum"),
+    codes = F.transform(F.split(candidate, ""), lambda c: F.instr(cls["alphabet"], c) - 1)
+    start = F.struct(F.array_repeat(F.lit(0), F.length(cls["alphabet"])).alias("counts"), F.lit(0.0).alias("sum"),
                      F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     return let(F.filter(codes, lambda c: c >= 0), lambda known: F.aggregate(
         F.transform(known, lambda c, i: F.struct(c.alias("code"), i.alias("i"))), start,
         lambda state, x: step(known, state, x["code"], x["i"]), lambda state: state["spans"]))
 
 
-def _entropy_spans(text: Column, cls: CharacterClass, rank: int) -> Column:
-    letters = cls.alphabet.replace("-", "\\-")
-    # Possessive: a run is a candidate whole or not at all.
-    regex = f"[{letters}]{{{cls.window},}}+"
-    candidates = _spans(text, regex, None, rank, cls.kind)
-
+def _entropy_spans(text: Column, cls: Column) -> Column:
     def scan(span: Column) -> Column:
         candidate = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        ranges = let(candidate, lambda c: F.when(~c.rlike(ALLOWED), entropy_windows(c, cls)))
+        ranges = let(candidate, lambda c: F.when(
+            ~c.rlike(ALLOWED) & F.rlike(c, cls["needs"]) & (F.length(c) <= cls["longest"]), _windows(c, cls)))
         return F.transform(F.coalesce(ranges, F.array().cast("array<struct<start:int,end:int>>")),
-                           lambda r: F.struct((span["start"] + r["start"]).alias("start"), F.lit(rank).alias("rank"),
-                                              (span["start"] + r["end"]).alias("end"), F.lit(cls.kind).alias("kind")))
+                           lambda r: F.struct((span["start"] + r["start"]).alias("start"), cls["rank"].alias("rank"),
+                                              (span["start"] + r["end"]).alias("end"), cls["kind"].alias("kind")))
 
-    return F.flatten(F.transform(candidates, scan))
+    return F.flatten(F.transform(_spans(text, cls["regex"], None, cls["rank"], cls["kind"]), scan))
 
 
 def with_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -147,7 +173,8 @@ def with_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = docs.withColumn("secret_spans", F.concat(*[_pattern_spans(text, p, i) for i, p in enumerate(PATTERNS)]))
-    entropy = F.concat(*[_entropy_spans(text, c, len(PATTERNS) + i) for i, c in enumerate(CLASSES)])
+    classes = F.array(*[_as_column(c, len(PATTERNS) + i) for i, c in enumerate(CLASSES)])
+    entropy = F.flatten(F.transform(classes, lambda c: _entropy_spans(text, c)))
     return (found.withColumn("secret_entropy", entropy)
             .withColumn("secret_spans", F.sort_array(F.concat("secret_spans", F.filter(
                 "secret_entropy", lambda e: ~F.exists("secret_spans", lambda s: (s["start"] <= e["start"])
