@@ -4,7 +4,7 @@ The entropy scan slides a window over each candidate string, once per character
 class.  It holds the count of every character of the class; a step changes two
 counts and the sum of c * log2(c), from which the window's Shannon entropy
 follows.  Windows above the class's threshold merge into spans.  Allow-listed
-strings are left out of the entropy scan only.  All steps are DataFrame
+parts are cut out of the strings for the entropy scan only.  All steps are DataFrame
 operations.
 
 Spans are ``kind, start, end`` in code points, end exclusive.  Null and empty
@@ -71,8 +71,10 @@ CLASSES = (
     CharacterClass("entropy_base64", _DIGITS + _LOWER + _LOWER.upper() + "+/_=-", 16, 3.3, 23,
                    "(?=.*[0-9])(?=.*[a-z]).*[A-Z]"),
 )
-# Candidates holding one of these are known to be no secrets: placeholders and alphabets.
-ALLOWED = r"(?i)example|placeholder|dummy|0123456789|abcdefghij|(.)\1{7}"
+# Parts of candidates that are known to be no secrets: placeholders, alphabets as far as they go, and
+# repeated characters.  What stands before and after them is scanned.
+ALLOWED = (r"(?i)example|placeholder|dummy|0123456789|abcdefghij" + "".join(f"(?:{c}" for c in _LOWER[10:]) + ")?" * 16
+           + r"|(.)\1{7,}")
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
@@ -155,15 +157,26 @@ def _windows(candidate: Column, cls: Column) -> Column:
 
 
 def _entropy_spans(text: Column, cls: Column) -> Column:
-    def scan(span: Column) -> Column:
-        candidate = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        ranges = let(candidate, lambda c: F.when(
-            ~c.rlike(ALLOWED) & F.rlike(c, cls["needs"]) & (F.length(c) <= cls["longest"]), _windows(c, cls)))
+    part = lambda whole, span: F.substring(whole, span["start"] + 1, span["end"] - span["start"])
+
+    def pieces(candidate: Column) -> Column:
+        """``start, end`` of what is left of a candidate between its allow-listed parts."""
+        return let(_spans(candidate, ALLOWED, None, 0, ""), lambda cuts: F.arrays_zip(
+            F.concat(F.array(F.lit(0)), F.transform(cuts, lambda c: c["end"])).alias("start"),
+            F.concat(F.transform(cuts, lambda c: c["start"]), F.array(F.length(candidate))).alias("end")))
+
+    def scan(at: Column, piece: Column) -> Column:
+        ranges = F.when(F.rlike(piece, cls["needs"]) & F.length(piece).between(cls["window"], cls["longest"]),
+                        _windows(piece, cls))
         return F.transform(F.coalesce(ranges, F.array().cast("array<struct<start:int,end:int>>")),
-                           lambda r: F.struct((span["start"] + r["start"]).alias("start"), cls["rank"].alias("rank"),
-                                              (span["start"] + r["end"]).alias("end"), cls["kind"].alias("kind")))
+                           lambda r: F.struct((at + r["start"]).alias("start"), cls["rank"].alias("rank"),
+                                              (at + r["end"]).alias("end"), cls["kind"].alias("kind")))
+
+    def scan_all(span: Column) -> Column:
+        return let(part(text, span), lambda candidate: F.flatten(F.transform(pieces(candidate), lambda p: let(
+            part(candidate, p), lambda piece: scan(span["start"] + p["start"], piece)))))
 
-    return F.flatten(F.transform(_spans(text, cls["regex"], None, cls["rank"], cls["kind"]), scan))
+    return F.flatten(F.transform(_spans(text, cls["regex"], None, cls["rank"], cls["kind"]), scan_all))
 
 
 def with_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
