@@ -7,7 +7,8 @@ smaller id becomes a revisit of it.
 
 The reader takes plain archives and those of gzip members.  Where a record or
 member fails its checks, it looks for the next version line or member that holds
-a valid record, goes on from there, and reports the bytes between as a gap.
+a valid record, goes on from there, and reports the bytes between as a gap.  The
+same search runs over the unpacked bytes of a member, as far as it can be unpacked.
 
 Null payloads count as empty.  Pages without an id are written as responses.
 Repeated rows that share the smallest id are all responses.
@@ -106,43 +107,76 @@ def payload_of(headers: dict[str, str], block: bytes) -> bytes:
     return block.partition(_END)[2] if headers.get("content-type", "").startswith("application/http") else block
 
 
-def _member(data: bytes, at: int) -> tuple[int, list[tuple[dict[str, str], bytes]]]:
-    """What begins at ``at``: a plain record, or a gzip member with whole records; and its end."""
-    if not data.startswith(_STARTS[1], at):
-        end, headers, block = _record(data, at)
-        return end, [(headers, block)]
+def _unpacked(data: bytes, at: int) -> tuple[int, bytes, str]:
+    """Of the gzip member at ``at``: where reading ended, the bytes unpacked until then, and what is wrong with it."""
+    rest = memoryview(data)
     unpack = zlib.decompressobj(31)
     try:
-        plain = unpack.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise ValueError(f"broken member: {e}") from None
-    if not unpack.eof:
-        raise ValueError("member without end")
-    records, low = [], 0
-    while low < len(plain):
-        low, headers, block = _record(plain, low)
-        records.append((headers, block))
-    return len(data) - len(unpack.unused_data), records
-
-
-def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
-    """Records as (offset, length, headers, block), gaps as (offset, length, None, reason), in order."""
+        plain = unpack.decompress(rest[at:])
+        return len(data) - len(unpack.unused_data), plain, "" if unpack.eof else "member without end"
+    except zlib.error:
+        # Once more in steps, the last of them by bytes, to keep what comes before the error.
+        unpack, parts, step = zlib.decompressobj(31), [], 1 << 12
+    while True:
+        before = unpack.copy() if step > 1 else None
+        try:
+            parts.append(unpack.decompress(rest[at:at + step]))
+            at += step
+        except zlib.error as e:
+            if before is None:
+                return at, b"".join(parts), f"broken member: {e}"
+            unpack, step = before, 1
+
+
+def _member(data: bytes, at: int) -> tuple[int, list[tuple[dict[str, str] | None, bytes | str]], str]:
+    """What begins at ``at``, a plain record or a gzip member: its end, records and gaps, and why its end is unsure.
+
+    ValueError if it holds no valid record.
+    """
+    if not data.startswith(_STARTS[1], at):
+        end, headers, block = _record(data, at)
+        return end, [(headers, block)], ""
+    end, plain, fault = _unpacked(data, at)
+    found = [(headers, block) for _, _, headers, block in salvage(plain, _STARTS[:1])]
+    if "check" in fault and all(headers is not None for headers, _ in found):
+        # The checksum tells of damage that no record shows: the one next to it is not trusted.
+        found = found[:-1]
+    if plain and all(headers is None for headers, _ in found) or fault and not found:
+        raise ValueError(fault or found[0][1])
+    return end, found, fault
+
+
+def salvage(data: bytes, starts: tuple[bytes, ...] = _STARTS) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
+    """Records as (offset, length, headers, block), gaps as (offset, length, None, reason), in order.
+
+    What a gzip member holds has the member's place; so has a gap between its records.
+    """
+    def following(at: int, starts: tuple[bytes, ...]) -> int:
+        return min((k for k in (data.find(s, at) for s in starts) if k >= 0), default=len(data))
+
     at, gap, reason = 0, None, ""
     while at < len(data):
         try:
-            end, records = _member(data, at)
+            if not data.startswith(starts, at):
+                raise ValueError("no version line")
+            end, found, fault = _member(data, at)
         except ValueError as e:
             if gap is None:
                 gap, reason = at, str(e)
-            found = [k for k in (data.find(s, at + 1) for s in _STARTS) if k >= 0]
-            at = min(found, default=len(data))
+            at = following(at + 1, starts)
             continue
         if gap is not None:
             yield gap, at - gap, None, reason
             gap = None
-        for headers, block in records:
-            yield at, end - at, headers, block
-        at = end
+        for headers, block in found:
+            if headers is not None or not fault:
+                yield at, end - at, headers, block
+        if fault:
+            # The next member may begin before the place where the error showed.
+            gap, reason = at, fault
+            at = min(following(at + 1, starts[1:]), following(end, starts))
+        else:
+            at = end
     if gap is not None:
         yield gap, len(data) - gap, None, reason
 

@@ -72,6 +72,21 @@ def test_salvage_recovers_what_follows_damage():
     assert [x[2] for x in warc.salvage(b"no archive")] == [None] and list(warc.salvage(b"")) == []
 
 
+def test_salvage_recovers_the_good_records_of_a_damaged_member():
+    """Archives of one member with several records, damaged on purpose."""
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefghijklmnop", k=9_000)) for _ in range(4)]
+    parts = [record(t) for t in texts]
+    good = lambda data: [x[3].decode() for x in warc.salvage(data) if x[2] is not None]
+    gaps = lambda data: sum(x[2] is None for x in warc.salvage(data))
+    bad_record = gzip.compress(parts[0] + parts[1].replace(texts[1][:9].encode(), b"?" * 9) + parts[2] + parts[3])
+    assert good(bad_record) == [texts[0], texts[2], texts[3]] and gaps(bad_record) == 1
+    whole, last = gzip.compress(b"".join(parts)), gzip.compress(record("last"))
+    cut = whole[:len(whole) * 5 // 8]
+    assert good(cut) == texts[:2] and gaps(cut) == 1
+    assert good(cut + last) == [*texts[:2], "last"] and gaps(cut + last) == 1
+
+
 def test_top_k_equals_sorting_all_scores(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CANDIDATE_GROUP", 40)
     monkeypatch.setattr(top_k, "QUERY_GROUP", 7)
