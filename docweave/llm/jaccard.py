@@ -45,10 +45,12 @@ LOCALLY_FREQUENT = 16
 # Shingles that one comparison task may hold.
 GROUP_SHINGLES = 4_000_000
 BLOCK_BYTES = 4 << 20
+# Texts in a block are numbered in 16 bits, of which the highest number means a count.
+BLOCK_TEXTS = 0xFFFF
 # Hash ranges for counting, per shuffle partition of the session.
 RANGES_PER_PARTITION = 4
 
-_COUNTED = 0xFFFF
+_COUNTED = BLOCK_TEXTS
 _EXCHANGED = "bucket long, block long, tokens binary, texts binary, counts binary, ids array<long>, sizes binary, keys binary"
 _SETS = "doc_id long, n_shingles long, set_key binary, tokens binary, signatures array<long>"
 
@@ -213,7 +215,7 @@ def shingle_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in (b.slice(low, BLOCK_TEXTS) for b in batches for low in range(0, b.num_rows, BLOCK_TEXTS)):
             for row, end, data, offsets in text_slices(batch.column(1), BLOCK_BYTES):
                 yield from _table(_block_rows(batch.column(0).slice(row, end - row), data, offsets, block,
                                               ranges)).to_batches()
