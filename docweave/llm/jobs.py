@@ -55,10 +55,15 @@ def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
     return _table(spark, root, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def poor_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the documents labelled as bad."""
+    return _table(spark, root, "labels").where("quality = 0").select("doc_id")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     scored = quality.with_quality(_table(spark, root, "documents").select("doc_id", "text"),
-                                  trusted_documents(spark, root))
+                                  trusted_documents(spark, root), poor_documents(spark, root))
     return scored.select("doc_id", "quality.*").withColumnRenamed("failed", "base_failed")
 
 

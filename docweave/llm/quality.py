@@ -2,34 +2,45 @@
 
 Two multinomials over hashed words and word pairs are counted: one over all
 documents, one over a trusted target set.  A document's score is the mean, per
-n-gram, of log p_target - log p_raw; documents below a fixed threshold are
-rejected.  Both counts and scores cover whole texts, and every step is a
-DataFrame operation.
+n-gram, of log p_target - log p_raw; documents below a threshold are rejected.
+Counts and scores cover whole texts, and every step is a DataFrame operation.
+
+The threshold follows from labelled documents that the model did not see: a
+quarter of the trusted ones, chosen by id hash, is scored by a model of the other
+three quarters.  It lies halfway between their lowest percent and the highest
+twentieth of the documents known to be poor.  The verdicts then come from a model of
+all trusted documents.
 
 Null and blank texts have no words, score 0 and fail the rules.  Repeated rows
 get equal verdicts.  An empty table gives an empty result; without trusted
-documents both multinomials are flat or equal in rank, so only clear outliers
-against the corpus itself change the score.  Input columns other than the id and
-the text are kept by :func:`with_quality`; one named ``quality`` is replaced.
+documents only the fixed rules reject anything.  Every input column is kept, but
+for one with the name of the result.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.words import let, without_spaces, words
+from docweave.session import new_folder
 
-# Different n-grams that share a hash bucket on average.  The model has as many buckets as
-# that takes, so that scores keep their scale however large the corpus is.
-NGRAMS_PER_BUCKET = 8
+# Hash buckets per square root of the corpus's characters: the model grows with the corpus,
+# but slowly enough to be sent to every task (40 million buckets for 100 TB of text).
+BUCKETS_PER_ROOT = 4
 MIN_BUCKETS = 1 << 12
 # Neighbouring buckets that are gathered as one row.
 SLICE = 1 << 12
 # Added to each bucket's count, so that unseen n-grams keep a probability.
 SMOOTHING = 1.0
-# Documents whose mean log ratio is lower than this are rejected.
-THRESHOLD = -0.3
+# Labelled documents of a kind that are used at most, about; with more, an id hash chooses among them.
+LABELLED_ROWS = 1_000_000
+# One in so many trusted documents is left out of the first model and sets the threshold.
+HELD_OUT = 4
+TRUSTED_PERCENTILE = 0.01
+POOR_PERCENTILE = 0.95
 MIN_WORDS = 50
 REPEAT_PERCENT = 50
 
@@ -50,35 +61,49 @@ def _ngrams(texts: DataFrame) -> DataFrame:
             .where("ngram IS NOT NULL"))
 
 
-def ratio_model(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id",
-                text_column: str = "text") -> DataFrame:
-    """One row: log p_target - log p_raw of a bucket is its place in ``ratios array<float>`` plus ``offset``.
+def _labelled(ids: DataFrame, id_column: str) -> DataFrame:
+    """``labelled, draw``: about LABELLED_ROWS different ids at most, with a hash to deal them by."""
+    different = ids.select(F.col(id_column).alias("labelled")).dropna().distinct().withColumn(
+        "draw", F.pmod(F.xxhash64("labelled"), F.lit(1 << 30)))
+    share = min(1.0, LABELLED_ROWS / max(1, different.count()))
+    return F.broadcast(different.where(F.col("draw") < int(share * (1 << 30))))
+
+
+def write_models(docs: DataFrame, trusted: DataFrame, path: str, id_column: str, text_column: str) -> None:
+    """Writes two models as one row each: ``part`` is 0 for the trusted documents not held out, 1 for all.
 
-    ``trusted_ids`` has the id column.  The different n-grams are counted at once,
-    since the number of buckets follows from them.
+    log p_target - log p_raw of a bucket is its place in ``ratios array<float>`` plus ``offset``.
     """
-    trusted = trusted_ids.select(F.col(id_column).alias("trusted_id")).dropna().distinct()
-    texts = docs.select(F.col(id_column).alias("id"), words(F.col(text_column)).alias("words"))
-    different = _ngrams(texts.withColumn("trusted", F.lit(0))).agg(F.approx_count_distinct("ngram")).first()[0]
-    buckets = max(MIN_BUCKETS, -(-different // NGRAMS_PER_BUCKET))
-    marked = (texts.join(trusted, F.col("id") == F.col("trusted_id"), "left")
-              .select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), "words"))
-    found = _ngrams(marked).select(F.pmod("ngram", F.lit(buckets)).alias("bucket"), F.lit(1).alias("raw"), "trusted")
+    characters = docs.agg(F.sum(F.length(text_column))).first()[0] or 0
+    buckets = max(MIN_BUCKETS, int(BUCKETS_PER_ROOT * math.sqrt(characters)))
+    marked = (docs.select(F.col(id_column).alias("id"), words(F.col(text_column)).alias("words"))
+              .join(trusted, F.col("id") == F.col("labelled"), "left")
+              .select(F.when(F.col("draw").isNull(), 0).when(F.col("draw") % HELD_OUT == 0, 1).otherwise(2).alias("trusted"),
+                      "words"))
+    found = _ngrams(marked).select(F.pmod("ngram", F.lit(buckets)).alias("bucket"), F.lit(1).alias("raw"),
+                                   (F.col("trusted") == 2).cast("int").alias("fitted"),
+                                   (F.col("trusted") > 0).cast("int").alias("target"))
     # Buckets without n-grams count too.
-    every = docs.sparkSession.range(buckets).select(F.col("id").alias("bucket"), F.lit(0).alias("raw"),
-                                                    F.lit(0).cast("long").alias("trusted"))
-    slices = (found.union(every).groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("target"))
+    none = F.lit(0)
+    every = docs.sparkSession.range(buckets).select(
+        F.col("id").alias("bucket"), none.alias("raw"), none.alias("fitted"), none.alias("target"))
+    ratio = lambda target: F.transform("n", lambda b: (
+        F.log(b[target] + SMOOTHING) - F.log(b["raw"] + SMOOTHING)).cast("float"))
+    slices = (found.union(every).groupBy("bucket")
+              .agg(*[F.sum(c).alias(c) for c in ("raw", "fitted", "target")])
               .groupBy(F.floor(F.col("bucket") / SLICE).alias("slice"))
-              .agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("n"),
-                   F.sum("raw").alias("raw_all"), F.sum("target").alias("target_all"))
-              # The logarithms of the totals are the same for all buckets and are taken off at the end.
-              .select("slice", "raw_all", "target_all", F.transform("n", lambda b: (
-                  F.log(b["target"] + SMOOTHING) - F.log(b["raw"] + SMOOTHING)).cast("float")).alias("ratios")))
-    return (slices.groupBy().agg(F.sort_array(F.collect_list(F.struct("slice", "ratios"))).alias("s"),
-                                 F.sum("raw_all").alias("raw_all"), F.sum("target_all").alias("target_all"))
-            .select(F.flatten("s.ratios").alias("ratios"),
-                    (F.log(F.col("raw_all") + SMOOTHING * buckets)
-                     - F.log(F.col("target_all") + SMOOTHING * buckets)).alias("offset")))
+              .agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "fitted", "target"))).alias("n"),
+                   *[F.sum(c).alias(c) for c in ("raw", "fitted", "target")])
+              .select("slice", "raw", F.explode(F.array(
+                  F.struct(F.lit(0).alias("part"), F.col("fitted").alias("target"), ratio("fitted").alias("ratios")),
+                  F.struct(F.lit(1).alias("part"), F.col("target").alias("target"), ratio("target").alias("ratios")))).alias("m"))
+              .select("slice", "raw", "m.*"))
+    # The logarithms of the totals are the same for all buckets and are added at the end.
+    (slices.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("slice", "ratios"))).alias("s"),
+                                F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+     .select("part", F.flatten("s.ratios").alias("ratios"),
+             (F.log(F.col("raw") + SMOOTHING * buckets) - F.log(F.col("target") + SMOOTHING * buckets)).alias("offset"))
+     .write.parquet(path))
 
 
 def _repeat_words(grams: Column) -> Column:
@@ -96,14 +121,40 @@ def _repeat_words(grams: Column) -> Column:
     return F.aggregate(covered, F.lit(0), lambda total, n: total + n).cast("long")
 
 
-def with_quality(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id",
-                 text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """Adds ``quality``, a struct of the rules' counts, the score and the verdicts, to every document.
+def _threshold(docs: DataFrame, trusted: DataFrame, poor: DataFrame | None, model: Column, id_column: str,
+               text_column: str) -> float:
+    """The least score of a good document, from labelled documents that ``model`` did not see."""
+    held = trusted.where(F.col("draw") % HELD_OUT == 0).select("labelled", F.lit(True).alias("good"))
+    known = held if poor is None else held.union(poor.select("labelled", F.lit(False)))
+    texts = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+             .join(F.broadcast(known), F.col("id") == F.col("labelled")).select("good", "text"))
+    scored = _measured(texts, "text", model, -math.inf, "m").where("NOT m.failed")
+    of = lambda good, share: F.percentile(F.when(F.col("good") == good, F.col("m.score")), F.lit(share))
+    low, middle, high = scored.agg(of(True, TRUSTED_PERCENTILE), of(True, 0.5), of(False, POOR_PERCENTILE)).first()
+    if low is None:
+        return -math.inf
+    # Without known poor documents, as far below the lowest percent as that is below the middle.
+    return (low + high) / 2 if high is not None else 2 * low - middle
+
+
+def with_quality(docs: DataFrame, trusted_ids: DataFrame, poor_ids: DataFrame | None = None, id_column: str = "doc_id",
+                 text_column: str = "text", result: str = "quality") -> DataFrame:
+    """Adds ``result``, a struct of the rules' counts, the score and the verdicts, to every document.
 
     Its fields: ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    score, failed`` (the fixed rules) and ``kept``.
+    score, failed`` (the fixed rules) and ``kept``.  ``trusted_ids`` and ``poor_ids`` have the
+    id column.  The model is written first, under the shared folder.
     """
-    model = ratio_model(docs, trusted_ids, id_column, text_column).select(F.struct("ratios", "offset")).scalar()
+    spark, path = docs.sparkSession, new_folder(docs.sparkSession, "quality")
+    trusted = _labelled(trusted_ids, id_column)
+    write_models(docs, trusted, path, id_column, text_column)
+    model = lambda part: spark.read.parquet(path).where(F.col("part") == part).select(F.struct("ratios", "offset")).scalar()
+    poor = None if poor_ids is None else _labelled(poor_ids, id_column)
+    threshold = _threshold(docs, trusted, poor, model(0), id_column, text_column)
+    return _measured(docs, text_column, model(1), threshold, result)
+
+
+def _measured(docs: DataFrame, text_column: str, model: Column, threshold: float, result: str) -> DataFrame:
     text = F.coalesce(F.col(text_column), F.lit(""))
 
     def score(hashes: Column, model: Column) -> Column:
@@ -135,9 +186,9 @@ def with_quality(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_
             F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             m["n_repeat_words"].alias("n_repeat_words"), m["score"].alias("score"), failed.alias("failed"),
-            (~failed & (m["score"] >= threshold)).alias("kept"))
+            (~failed & (m["score"] >= F.lit(threshold))).alias("kept"))
 
     # One expression, in which each step is computed once wherever the optimizer moves it.  It names
     # the model's column once, so that the optimizer puts the model in place and copies it to no row.
-    return docs.withColumn("quality", model).withColumn("quality", let(F.col("quality"), lambda m: let(
+    return docs.withColumn(result, model).withColumn(result, let(F.col(result), lambda m: let(
         let(word_hashes(F.col(text_column)), lambda hashes: measures(hashes, m)), verdicts)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SPACE = " \t\n\x0b\f\r"
@@ -25,3 +25,11 @@ def without_spaces(text: Column) -> Column:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, also where ``use`` names it inside a lambda."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``rows`` is called so in any case."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
