@@ -8,8 +8,10 @@ parts are cut out of the strings for the entropy scan only.  All steps are DataF
 operations.
 
 Spans are ``kind, start, end`` in code points, end exclusive.  Null and empty
-texts have none; repeated rows have equal spans.  The operators add columns of
-their own and keep every input column.
+texts have none; repeated rows have equal spans; an empty table gives an empty
+one.  Texts of any length are scanned whole; their cost grows a little faster than
+the number of matches.  Every input column is kept, but for one with the name of
+the result.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.words import let
+from docweave.llm.words import free_name, let, running
 
 
 @dataclass(frozen=True)
@@ -76,38 +78,32 @@ CLASSES = (
 ALLOWED = (r"(?i)example|placeholder|dummy|0123456789|abcdefghij" + "".join(f"(?:{c}" for c in _LOWER[10:]) + ")?" * 16
            + r"|(.)\1{7,}")
 
-SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+# Characters of the blocks that a text is cut into for redaction.
+BLOCK = 1024
 
 
-def _spans(text: Column, regex: str | Column, keep: Column | None, rank: int | Column, kind: str | Column,
-           lengths: Column | None = None) -> Column:
-    """Spans of all matches, from the pieces between them.
+def _matches(text: Column, regex: str | Column) -> Column:
+    """``start, match`` of all matches, from the lengths of the pieces between them."""
+    regex = F.lit(regex)
 
-    ``keep`` is an array of flags by match, null for all.
-    """
     def placed(found: Column) -> Column:
         gaps = F.transform(F.split(text, regex), lambda piece: F.length(piece))
-        sizes = F.transform(found, lambda match: F.length(match))
-        return let(F.struct(gaps.alias("gaps"), sizes.alias("sizes")), lambda x: F.aggregate(
-            F.arrays_zip(F.slice(x["gaps"], F.lit(1), F.size(x["sizes"])).alias("gap"), x["sizes"].alias("size")),
-            F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")),
-            lambda state, m: F.struct(
-                (state["at"] + m["gap"] + m["size"]).alias("at"),
-                F.concat(state["spans"], F.array(F.struct(
-                    (state["at"] + m["gap"]).alias("start"), F.lit(rank).alias("rank"),
-                    (state["at"] + m["gap"] + m["size"]).alias("end"), F.lit(kind).alias("kind")))).alias("spans")),
-            lambda state: state["spans"]))
-
-    spans = let(F.regexp_extract_all(text, F.lit(regex), F.lit(0)), placed)
-    if keep is not None:
-        spans = let(keep, lambda flags: F.filter(spans, lambda _, i: F.get(flags, i)))
-    return F.when(F.rlike(text, F.lit(regex)), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+        return let(gaps, lambda gap: let(running(
+            F.transform(found, lambda match, i: F.get(gap, i) + F.length(match)), F.lit(0), lambda a, b: a + b),
+            lambda ends: F.transform(found, lambda match, i: F.struct(
+                (F.get(ends, i) - F.length(match)).alias("start"), match.alias("match")))))
+
+    return F.when(F.rlike(text, regex), let(F.regexp_extract_all(text, regex, F.lit(0)), placed)).otherwise(
+        F.array().cast("array<struct<start:int,match:string>>"))
 
 
 def _pattern_spans(text: Column, pattern: Pattern, rank: int) -> Column:
     groups = F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(pattern.group))
-    keep = F.transform(groups, lambda g: F.length(g) >= pattern.min_length)
-    return _spans(text, pattern.regex, keep, rank, pattern.kind)
+    long_enough = let(groups, lambda g: F.filter(
+        _matches(text, pattern.regex), lambda _, i: F.length(F.get(g, i)) >= pattern.min_length))
+    return F.transform(long_enough, lambda m: F.struct(
+        m["start"].alias("start"), F.lit(rank).alias("rank"), (m["start"] + F.length(m["match"])).alias("end"),
+        F.lit(pattern.kind).alias("kind")))
 
 
 def _as_column(cls: CharacterClass, rank: int = 0) -> Column:
@@ -157,13 +153,11 @@ def _windows(candidate: Column, cls: Column) -> Column:
 
 
 def _entropy_spans(text: Column, cls: Column) -> Column:
-    part = lambda whole, span: F.substring(whole, span["start"] + 1, span["end"] - span["start"])
-
     def pieces(candidate: Column) -> Column:
-        """``start, end`` of what is left of a candidate between its allow-listed parts."""
-        return let(_spans(candidate, ALLOWED, None, 0, ""), lambda cuts: F.arrays_zip(
-            F.concat(F.array(F.lit(0)), F.transform(cuts, lambda c: c["end"])).alias("start"),
-            F.concat(F.transform(cuts, lambda c: c["start"]), F.array(F.length(candidate))).alias("end")))
+        """``start, piece`` of what is left of a candidate between its allow-listed parts."""
+        return let(_matches(candidate, ALLOWED), lambda cuts: F.transform(F.split(candidate, ALLOWED), lambda piece, i: F.struct(
+            F.coalesce(F.get(cuts, i - 1)["start"] + F.length(F.get(cuts, i - 1)["match"]), F.lit(0)).alias("start"),
+            piece.alias("piece"))))
 
     def scan(at: Column, piece: Column) -> Column:
         ranges = F.when(F.rlike(piece, cls["needs"]) & F.length(piece).between(cls["window"], cls["longest"]),
@@ -172,46 +166,50 @@ def _entropy_spans(text: Column, cls: Column) -> Column:
                            lambda r: F.struct((at + r["start"]).alias("start"), cls["rank"].alias("rank"),
                                               (at + r["end"]).alias("end"), cls["kind"].alias("kind")))
 
-    def scan_all(span: Column) -> Column:
-        return let(part(text, span), lambda candidate: F.flatten(F.transform(pieces(candidate), lambda p: let(
-            part(candidate, p), lambda piece: scan(span["start"] + p["start"], piece)))))
+    return F.flatten(F.transform(_matches(text, cls["regex"]), lambda m: F.flatten(F.transform(
+        pieces(m["match"]), lambda p: scan(m["start"] + p["start"], p["piece"])))))
 
-    return F.flatten(F.transform(_spans(text, cls["regex"], None, cls["rank"], cls["kind"]), scan_all))
 
-
-def with_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Adds ``secret_spans``, sorted by start and then kind as listed in PATTERNS and CLASSES.
+def with_secrets(docs: DataFrame, text_column: str = "text", result: str = "secret_spans") -> DataFrame:
+    """Adds ``result``, sorted by start and then kind as listed in PATTERNS and CLASSES.
 
     An entropy span that lies inside a pattern's span adds nothing and is left out.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    found = docs.withColumn("secret_spans", F.concat(*[_pattern_spans(text, p, i) for i, p in enumerate(PATTERNS)]))
     classes = F.array(*[_as_column(c, len(PATTERNS) + i) for i, c in enumerate(CLASSES)])
-    entropy = F.flatten(F.transform(classes, lambda c: _entropy_spans(text, c)))
-    return (found.withColumn("secret_entropy", entropy)
-            .withColumn("secret_spans", F.sort_array(F.concat("secret_spans", F.filter(
-                "secret_entropy", lambda e: ~F.exists("secret_spans", lambda s: (s["start"] <= e["start"])
-                                                      & (s["end"] >= e["end"]))))))
-            .drop("secret_entropy"))
+    spans = F.sort_array(F.concat(*[_pattern_spans(text, p, i) for i, p in enumerate(PATTERNS)],
+                                  F.flatten(F.transform(classes, lambda c: _entropy_spans(text, c)))))
+    of_pattern = lambda s: s["rank"] < len(PATTERNS)
+
+    def outside(spans: Column) -> Column:
+        """Patterns' spans come first among equal starts, so those before a span are all that can hold it."""
+        return let(running(F.transform(spans, lambda s: F.when(of_pattern(s), s["end"]).otherwise(0)), F.lit(0), F.greatest),
+                   lambda ends: F.filter(spans, lambda s, i: of_pattern(s) | (s["end"] > F.get(ends, i))))
+
+    return docs.withColumn(result, let(spans, outside))
 
 
 def redact(docs: DataFrame, text_column: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """Replaces every secret in the text by ``mark``; columns stay as they are, null texts too."""
-    text = F.col(text_column)
-
-    def cut(spans: Column) -> Column:
-        state = F.aggregate(
-            spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-            lambda state, s: F.when(s["end"] <= state["at"], state).otherwise(F.struct(
-                F.greatest(state["at"], s["end"]).alias("at"),
-                F.when(s["start"] < state["at"], state["out"]).otherwise(F.concat(
-                    state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))
-                ).alias("out"))))
-        return let(state, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
-
-    marked = with_secrets(docs, text_column)
-    return marked.withColumn(text_column, F.when(F.size("secret_spans") > 0, let(F.col("secret_spans"), cut))
-                             .otherwise(text)).drop("secret_spans")
+    text, spans = F.col(text_column), free_name(docs, "secret_spans")
+
+    def part(blocks: Column, start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, looked up in its blocks, as a text is read from its beginning."""
+        first = F.floor(start / BLOCK).cast("int")
+        held = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(held, ""), start - first * BLOCK + 1, end - start)
+
+    def cut(found: Column, blocks: Column, ends: Column) -> Column:
+        before = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        kept = F.transform(found, lambda s, i: F.when(
+            s["start"] >= before(i), F.concat(part(blocks, before(i), s["start"]), F.lit(mark))).otherwise(""))
+        return F.concat(F.array_join(kept, ""), part(blocks, F.element_at(ends, -1), F.length(text)))
+
+    redacted = let(F.col(spans), lambda found: let(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), lambda blocks: let(
+            running(F.transform(found, lambda s: s["end"]), F.lit(0), F.greatest), lambda ends: cut(found, blocks, ends))))
+    return (with_secrets(docs, text_column, spans)
+            .withColumn(text_column, F.when(F.size(spans) > 0, redacted).otherwise(text)).drop(spans))
 
 
 def joined(spans: Column) -> Column:

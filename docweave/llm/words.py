@@ -27,6 +27,26 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def running(values: Column, start: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array, ``merge`` of all values up to it and ``start``.
+
+    Blocks of about the root of the array's size keep this from growing with its square.
+    """
+    def combine(a: Column, b: Column) -> Column:
+        return merge(a, b)
+
+    def merged(values: Column, block: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int")),
+                             lambda k: F.slice(values, k * block + 1, block))
+        return let(blocks, lambda parts: let(
+            F.transform(parts, lambda part: F.aggregate(part, start, combine)), lambda totals: F.flatten(F.transform(
+                parts, lambda part, k: let(F.aggregate(F.slice(totals, F.lit(1), k), start, combine), lambda before: F.transform(
+                    part, lambda _, i: F.aggregate(F.slice(part, F.lit(1), i + 1), before, combine)))))))
+
+    return let(values, lambda v: F.when(F.size(v) > 0, let(
+        F.ceil(F.sqrt(F.size(v))).cast("int"), lambda block: merged(v, block))).otherwise(v))
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``rows`` is called so in any case."""
     taken = {c.lower() for c in rows.columns}
