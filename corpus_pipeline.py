@@ -2,7 +2,11 @@
 
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, root)`` and
 returns a DataFrame that is stored as Parquet and read again by the next step;
-all but the last return the columns of the documents.
+all but the last return the columns of the documents, whatever further ones there are
+and whatever they are called.
+
+Documents without text fail the quality rules and go.  Repeated rows are near duplicates
+of each other, so one id stays.  An empty table passes every stage and ends empty.
 """
 
 from __future__ import annotations
@@ -10,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docweave.llm import jaccard, jobs, packing, quality, secrets
+from docweave.llm.words import free_name
 from docweave.session import new_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
-    return quality.with_quality(docs, jobs.trusted_documents(spark, root)).where("quality.kept").select(docs.columns)
+    verdict = free_name(docs, "quality")
+    scored = quality.with_quality(docs, jobs.trusted_documents(spark, root), jobs.poor_documents(spark, root), result=verdict)
+    return scored.where(f"{verdict}.kept").drop(verdict)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
