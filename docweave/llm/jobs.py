@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import (bpe, jaccard, packing, quality, secrets, token_counts, token_store, top_k,
-                          url_filter, warc)
+from docweave.llm import (bpe, jaccard, lexical, packing, quality, secrets, sentence_pieces, token_counts, token_store,
+                          top_k, url_filter, warc, whitening)
 from docweave.session import new_folder
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -109,3 +109,25 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     vectors = _table(spark, root, "embeddings")
     return top_k.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def aligned_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, of the text decoded from them and of the pieces' places."""
+    pieces = sentence_pieces.encode_pieces(_table(spark, root, "documents"), piece_model())
+    return pieces.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), F.crc32(F.concat("starts", "ends")).alias("places_crc32"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return lexical.search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's first four whitened components, with the share of variance that each explains."""
+    return whitening.whiten(_table(spark, root, "embeddings"), components=4)
