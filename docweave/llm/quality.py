@@ -128,8 +128,10 @@ def _threshold(docs: DataFrame, trusted: DataFrame, poor: DataFrame | None, mode
     known = held if poor is None else held.union(poor.select("labelled", F.lit(False)))
     texts = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
              .join(F.broadcast(known), F.col("id") == F.col("labelled")).select("good", "text"))
-    scored = _measured(texts, "text", model, -math.inf, "m").where("NOT m.failed")
-    of = lambda good, share: F.percentile(F.when(F.col("good") == good, F.col("m.score")), F.lit(share))
+    scored = _measured(texts, "text", model, -math.inf, "m")
+    # A filter on the verdict would be pushed below the join and judge every document.
+    of = lambda good, share: F.percentile(
+        F.when((F.col("good") == good) & ~F.col("m.failed"), F.col("m.score")), F.lit(share))
     low, middle, high = scored.agg(of(True, TRUSTED_PERCENTILE), of(True, 0.5), of(False, POOR_PERCENTILE)).first()
     if low is None:
         return -math.inf

@@ -31,9 +31,12 @@ from docweave.session import new_folder
 BLOCK_BYTES = 4 << 20
 # A residual this small against the largest eigenvalue is down to rounding.
 TOLERANCE = 2e-14
-INNER_STEPS = 6
-MOST_STEPS = 60
-SUBSPACE = 40
+INNER_STEPS = 3
+MOST_STEPS = 200
+# Estimates that are corrected, and the largest subspace, for each wanted component.  A pass over the
+# rows costs about the same for one vector as for twenty, so the next components are followed as well.
+FOLLOWED = 4
+SUBSPACE = 24
 _LARGEST = (1 << 63) - 1
 
 Multiply = Callable[[np.ndarray], np.ndarray]
@@ -82,28 +85,29 @@ def minres(multiply: Multiply, right: np.ndarray, steps: int, enough: float = 0.
 def leading_eigenpairs(multiply: Multiply, width: int, wanted: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The ``wanted`` largest eigenvalues of a positive semidefinite matrix, falling, and their unit eigenvectors."""
     wanted = min(wanted, width)
-    start = np.random.default_rng(seed).standard_normal((width, min(width, 2 * wanted)))
+    followed = min(width, FOLLOWED * wanted)
+    start = np.random.default_rng(seed).standard_normal((width, followed))
     basis = _orthonormal(start, np.zeros((width, 0)))
     image = multiply(basis)
     for _ in range(MOST_STEPS):
         values, turn = np.linalg.eigh((basis.T @ image + image.T @ basis) / 2)
         turn = turn[:, ::-1]
-        if basis.shape[1] > SUBSPACE:
-            turn = turn[:, :2 * wanted]
+        if basis.shape[1] > SUBSPACE * wanted:
+            turn = turn[:, :2 * followed]
         # Rotated, the subspace's first vectors are the estimates.
         basis, image, values = basis @ turn, image @ turn, values[::-1][:turn.shape[1]]
-        found, values = basis[:, :wanted], values[:wanted]
-        residuals = image[:, :wanted] - found * values
+        found, values = basis[:, :followed], values[:followed]
+        residuals = image[:, :followed] - found * values
         errors = np.linalg.norm(residuals, axis=0)
         open_ = errors > TOLERANCE * max(values[0], 0)
-        if not open_.any() or basis.shape[1] == width:
-            return values, found
+        if not open_[:wanted].any() or basis.shape[1] == width:
+            return values[:wanted], found[:, :wanted]
         shift = values[open_]
         outside = lambda v: v - found @ (found.T @ v)
         corrections = minres(lambda v: outside(multiply(outside(v)) - shift * v), -outside(residuals[:, open_]), INNER_STEPS)
         new = _orthonormal(corrections, basis)
         if not new.shape[1]:
-            return values, found
+            return values[:wanted], found[:, :wanted]
         basis, image = np.column_stack([basis, new]), np.column_stack([image, multiply(new)])
     raise ArithmeticError(f"residuals of {errors.max()} after {MOST_STEPS} steps")
 
