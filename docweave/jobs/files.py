@@ -115,6 +115,18 @@ def basename_collisions(spark: SparkSession, root: str) -> DataFrame:
     return discover.basename_collisions(eligible(Tables(spark, root)))
 
 
+# Every eligible path but the smallest of its name.
+COLLIDING_PATHS_SQL = f"""
+SELECT e.path, e.file_name, w.path AS kept_path
+FROM ({ELIGIBLE_FILES_SQL}) e JOIN ({WINNERS_SQL}) w USING (file_name) WHERE e.path <> w.path
+"""
+
+
+def basename_collision_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Every further path of a name that several eligible files share, with the path that is kept."""
+    return discover.basename_collision_paths(eligible(Tables(spark, root)))
+
+
 def select_new_or_failed(spark: SparkSession, root: str) -> DataFrame:
     """Listed files without a ledger entry other than ERROR (no eligibility check)."""
     t = Tables(spark, root)

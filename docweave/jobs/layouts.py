@@ -190,9 +190,7 @@ FROM c
 DECODED_IMAGES_SQL = f"SELECT path, image_index, n_bytes, error FROM ({DECODED_ENTRIES_SQL})"
 
 SMALL_IMAGES_FILTERED_SQL = f"""
-SELECT d.file_name, d.image_index, d.n_bytes FROM ({DECODED_ENTRIES_SQL}) d
-JOIN ({files.WINNERS_SQL}) w ON w.path = d.path
-WHERE d.error IS NULL AND d.n_bytes >= 5000
+SELECT path, file_name, image_index, n_bytes FROM ({DECODED_ENTRIES_SQL}) WHERE error IS NULL AND n_bytes >= 5000
 """
 
 
@@ -314,11 +312,9 @@ def decode_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_small_images(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded images of the eligible files of at least 5,000 bytes."""
-    t = Tables(spark, root)
-    second = _second_pass(t).join(winners(t).select("path"), "path", "left_semi")
-    decoded = img.decode_images(img.explode_images(second)).filter(F.col("error").isNull())
-    return img.filter_small_images(decoded).select("file_name", "image_index", "n_bytes")
+    """Decoded images of at least 5,000 bytes, of every path."""
+    decoded = img.decode_images(img.explode_images(_second_pass(Tables(spark, root)))).filter(F.col("error").isNull())
+    return img.filter_small_images(decoded).select("path", "file_name", "image_index", "n_bytes")
 
 
 def _extracted(t: Tables) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docweave import config
 from docweave.functions import names
+from docweave.operators.ledger import latest_per_name
 from docweave.sources.files import list_files
 
 
@@ -72,6 +73,17 @@ def basename_collisions(eligible: DataFrame) -> DataFrame:
                           F.slice("paths", 2, F.size("paths")).alias("other_paths"))
 
 
+def basename_collision_paths(eligible: DataFrame) -> DataFrame:
+    """``path, file_name, kept_path`` of every eligible file that gives way to a smaller path of its name.
+
+    One row a path, however many share the name; the kept paths are joined back from a map-side aggregate.
+    """
+    kept = (eligible.groupBy("file_name").agg(F.min("path").alias("kept_path"), F.count("*").alias("_n"))
+            .filter("_n > 1").drop("_n"))
+    return (eligible.select("path", "file_name").join(kept, "file_name").filter(F.col("path") != F.col("kept_path"))
+            .select("path", "file_name", "kept_path"))
+
+
 def blocking_names(ledger: DataFrame) -> DataFrame:
     """Names whose ledger holds any status other than ERROR: never re-queued."""
     return (ledger.filter(F.col("status").isNull() | (F.col("status") != "ERROR"))
@@ -100,6 +112,30 @@ def register_documents(queued: DataFrame, catalog: DataFrame, stage_prefix: str,
                         F.lit(now).cast("timestamp_ntz").alias("created_at"))
 
 
+def changed_files(listing: DataFrame, ledger: DataFrame, hashes: DataFrame,
+                  settings: config.Settings = config.DEFAULT) -> DataFrame:
+    """Ingested names whose file is gone or has other bytes: ``file_name, action, path, file_size, content_md5``.
+
+    ``hashes`` (``file_name, content_md5``) tells what a name's bytes were when it was ingested; the
+    ledger's own hash counts instead where it has one.  Names without either, and names whose latest
+    ledger row is ERROR, are left out.  A hash or content that is NULL never counts as changed.  All
+    bytes are hashed inside the scan, so only hashes are shuffled.
+    """
+    known = (latest_per_name(ledger).filter(F.col("status").isNull() | (F.col("status") != "ERROR"))
+             .join(hashes.select("file_name", F.lower("content_md5").alias("_md5"), F.lit(True).alias("_listed")),
+                   "file_name", "left")
+             .filter(F.col("_listed") | F.col("file_md5").isNotNull())
+             .select("file_name", F.coalesce("file_md5", "_md5").alias("_before")))
+    files = listing.select("path", names.basename("path").alias("file_name"), F.col("length").alias("file_size"),
+                           F.md5("content").alias("content_md5"))
+    current = (filter_eligible_files(files, settings.page_match, settings).groupBy("file_name")
+               .agg(F.min(F.struct("path", "file_size", "content_md5")).alias("w")).select("file_name", "w.*"))
+    action = (F.when(F.col("path").isNull(), F.lit("removed"))
+              .when(F.col("content_md5") != F.col("_before"), F.lit("changed")))
+    return (known.join(current, "file_name", "left").withColumn("action", action).filter("action IS NOT NULL")
+            .select("file_name", "action", "path", "file_size", "content_md5"))
+
+
 def pending_work(upstream: DataFrame, done: DataFrame, key: str = "file_name") -> DataFrame:
     """Upstream rows whose key is missing downstream (listing->catalog->parsed->corpus)."""
     return upstream.join(done.select(key), key, "left_anti")

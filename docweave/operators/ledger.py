@@ -116,6 +116,13 @@ def record_file_errors(ledger: DataFrame, failures: DataFrame, now: _dt.datetime
     }).drop("_err", "_hit")
 
 
+def record_hashes(ledger: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Set ``file_md5`` of the names in ``hashes`` (``file_name, content_md5``, one row a name)."""
+    j = ledger.join(hashes.select("file_name", "content_md5", F.lit(True).alias("_hashed")), "file_name", "left")
+    md5 = F.when(F.col("_hashed"), F.col("content_md5")).otherwise(F.col("file_md5"))
+    return j.withColumn("file_md5", md5).select(*LEDGER_COLUMNS)
+
+
 NOT_NULL_COLUMNS = ("file_name", "file_size", "source_type", "status", "created_at", "updated_at")
 
 

@@ -21,7 +21,7 @@ that is not an object) marks only that file ERROR; the run goes on.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ from docweave.functions import names
 from docweave.functions.text import cap, stripped_length
 from docweave.operators import discover, images, layout, ledger as led
 from docweave.operators.embed import embed_images, embed_text
-from docweave.sources.files import text_contents, unreadable_pdfs
+from docweave.plans.store import FILE_TABLES
+from docweave.sources.files import content_hashes, text_contents, unreadable_pdfs
 
 OUTCOME_SCHEMA = ("file_name string, path string, route string, doc_type string, text string, "
                   "text_len int, has_images boolean, n_image_entries int, failed boolean, error string, unreadable boolean")
@@ -210,13 +211,14 @@ class RunResult:
 def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
                   settings: config.Settings = config.DEFAULT, run_id: str | None = None,
                   queued: DataFrame | None = None, stop_before_commit: bool = False,
-                  write_images_to: str | None = None) -> RunResult:
+                  write_images_to: str | None = None, replaced: DataFrame | None = None) -> RunResult:
     """Execute one run against ``store`` and commit it.
 
     ``inputs_factory(store)`` returns the :class:`RunInputs`, reading the
     store's committed tables.  A run id that is already committed is skipped
     (a replayed batch changes nothing).  ``stop_before_commit`` stops after
-    the writes and before the commit marker, as a crash would.
+    the writes and before the commit marker, as a crash would.  ``replaced`` holds
+    names (``file_name``) whose stored rows go; those that are not queued leave the ledger too.
     """
     from docweave.plans import report as rep
     from docweave.plans.store import _safe
@@ -225,6 +227,11 @@ def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
     if store.is_committed(run_id):
         return RunResult(run_id, True, store.ledger(), None)
     inputs = inputs_factory(store)
+    if replaced is not None:
+        store.write("replaced", replaced, run_id)
+        replaced = store.read("replaced", [run_id])
+        left = lambda rows: rows.join(replaced, "file_name", "left_anti").select(*rows.columns)
+        inputs = replace(inputs, **{t: left(getattr(inputs, t)) for t in FILE_TABLES})
     if queued is None:
         queued = discover.discover_files(inputs.listing, inputs.ledger, settings.page_match, settings)
 
@@ -264,7 +271,14 @@ def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
                                       "PAGINATED", now, files=queued_df)
     ledger_after = led.bulk_advance(led.record_file_errors(ledger_ready, ledger_errors(outcomes), now,
                                                            settings.error_chars), now)
-    store.write("ledger", ledger_after.unionByName(led.carried_blocking_rows(inputs.ledger)), run_id)
+    if "content" in inputs.listing.columns:
+        hashes = queued_df.join(content_hashes(inputs.listing), "path").select("file_name", "content_md5")
+        ledger_after = led.record_hashes(ledger_after, hashes)
+    ledger_after = ledger_after.unionByName(led.carried_blocking_rows(inputs.ledger))
+    if replaced is not None:
+        gone = replaced.join(queued_df, "file_name", "left_anti")
+        ledger_after = ledger_after.join(gone, "file_name", "left_anti")
+    store.write("ledger", ledger_after, run_id)
 
     corpus_all = inputs.corpus.unionByName(store.read("corpus", [run_id]))
     rep.rebuild_indexes(corpus_all, store.path("index", f"run_id={run_id}"), settings)

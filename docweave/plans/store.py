@@ -32,10 +32,17 @@ TABLE_SCHEMAS = {
                "error_msg string, created_at timestamp_ntz, updated_at timestamp_ntz"),
     "report": "step int, event string, file_name string, image_index int, n bigint, detail string",
     "replaced": "file_name string",
+    "page_corpus": ("file_name string, page_number int, text string, vector_main array<float>, "
+                    "image_filepath string, source_doc string, updated_at timestamp_ntz"),
+    "encodings": "file_name string, encoder string, vector array<float>",
+    "encoders": "encoder string, dim int, switched_at timestamp_ntz",
+    "refused": "row_id bigint, table_name string, row_json string, reason string",
 }
 
 # Tables that hold what a run made of a file; a later run may replace a file's rows.
 FILE_TABLES = ("catalog", "parsed", "image_vectors", "corpus")
+# Tables made from them, whose rows go when their file is replaced.
+DERIVED_TABLES = ("page_corpus", "encodings")
 
 # Run ids of single-table appends start with this; they hold no ledger.
 APPEND = "append-"
@@ -100,7 +107,7 @@ class Store:
     def read(self, table: str, runs: list[str] | None = None) -> DataFrame:
         """Rows of committed runs only (or of the given runs), without those that a later run replaced."""
         rows = self.read_by_run(table, runs)
-        if runs is None and table in FILE_TABLES:
+        if runs is None and table in FILE_TABLES + DERIVED_TABLES:
             rows = self._current(rows)
         return rows.drop("run_id")
 

@@ -57,6 +57,11 @@ def unreadable_pdfs(listing: DataFrame) -> DataFrame:
     return listing.filter(~readable & (names.route(names.basename("path")) == "pdf")).select("path").distinct()
 
 
+def content_hashes(listing: DataFrame) -> DataFrame:
+    """``path, content_md5`` (lower-case hex) of every listed file, hashed inside the scan; NULL without content."""
+    return listing.select("path", F.md5("content").alias("content_md5"))
+
+
 def without_bytes(listing: DataFrame) -> DataFrame:
     """The listing with all that a run needs of ``content`` in its place: ``text, error, readable``.
 

@@ -21,6 +21,9 @@ SCHEMAS = {
     "task_runs": ("run_id string, task_name string, scheduled_time timestamp_ntz, "
                   "query_start_time timestamp_ntz, completed_time timestamp_ntz, state string, "
                   "error_message string, attempt_number int"),
+    "file_hashes": "file_name string, content_md5 string, hashed_at timestamp_ntz",
+    "late_layouts": "path string, pass int, layout_json string, error string, parsed_at timestamp_ntz",
+    "table_exports": "row_id bigint, table_name string, row_json string, exported_at timestamp_ntz",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
