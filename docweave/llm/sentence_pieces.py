@@ -26,6 +26,8 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2 as for
 from docweave.llm.bpe import text_slices
 
 SPACE = "▁"
+# Texts of about so many bytes are encoded together.
+RUN_BYTES = 1 << 20
 
 
 class CharacterMap:
@@ -135,20 +137,20 @@ class AlignedEncoder:
             data = data[:-len(mark)]
         return data.decode("utf-8", "replace"), starts, ends
 
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of the pieces, and where the source bytes of each start and end."""
-        normal, starts, ends = self.normalise(text)
+    def encode(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text the ids of its pieces, and where the source bytes of each start and end."""
+        normal = [self.normalise(text) for text in texts]
+        fragments = [self._cut(text) for text, _, _ in normal]
         if len(self._cache) > self._cache_entries:
             self._cache.clear()
-        fragments = self._cut(normal)
-        packed = list(map(self._cache.get, fragments))
-        if None in packed:
-            new = list({f for f, ids in zip(fragments, packed) if ids is None})
-            self._cache.update(zip(new, (array("I", ids).tobytes() for ids in self._fragments.encode(new, num_threads=1))))
-            packed = map(self._cache.__getitem__, fragments)
-        ids = np.frombuffer(b"".join(packed), np.uint32)
-        places = np.cumsum(self._lengths[ids])
-        return ids, starts[places - self._lengths[ids]], ends[places - 1]
+        # All new fragments at once, as each call of the library has a cost of its own.
+        new = list({f for found in fragments for f in found if f not in self._cache})
+        self._cache.update(zip(new, (array("I", ids).tobytes() for ids in self._fragments.encode(new, num_threads=1))))
+        for (_, starts, ends), found in zip(normal, fragments):
+            ids = np.frombuffer(b"".join(map(self._cache.__getitem__, found)), np.uint32)
+            lengths = self._lengths[ids]
+            places = np.cumsum(lengths)
+            yield ids, starts[places - lengths], ends[places - 1]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids`` as the library gives it."""
@@ -180,12 +182,11 @@ def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", t
         begin, end_id = encoder.processor.bos_id(), encoder.processor.eos_id()
         pack = lambda first, values, last: np.concatenate([[first], values, [last]]).astype("<u4")
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column(1)):
-                out = []
-                for a, b in zip(offsets.tolist(), offsets[1:].tolist()):
-                    ids, starts, ends = encoder.encode(data[a:b])
-                    ids = pack(begin, ids, end_id)
-                    out.append((ids.tobytes(), pack(0, starts, b - a).tobytes(), pack(0, ends, b - a).tobytes(), encoder.decode(ids)))
+            for row, end, data, offsets in text_slices(batch.column(1), RUN_BYTES):
+                out, texts = [], [data[a:b] for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
+                for text, (ids, starts, ends) in zip(texts, encoder.encode(texts)):
+                    ids, size = pack(begin, ids, end_id), len(text)
+                    out.append((ids.tobytes(), pack(0, starts, size).tobytes(), pack(0, ends, size).tobytes(), encoder.decode(ids)))
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), [pa.binary()] * 3 + [pa.string()])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), *columns],
                                                  names=["id", "ids", "starts", "ends", "decoded"])

@@ -53,7 +53,7 @@ def test_normalisation_equals_the_library_for_other_character_maps(path, texts,
     encoder, processor = sentence_pieces.AlignedEncoder(definition), sentencepiece.SentencePieceProcessor(model_proto=definition)
     for text in texts:
         text = text or ""
-        ids, starts, ends = encoder.encode(text.encode())
+        (ids, starts, ends), = encoder.encode([text.encode()])
         assert ids.tolist() == processor.encode(text), repr(text)
         assert (starts <= ends).all() and (np.diff(starts) >= 0).all() and (ends <= len(text.encode())).all()
 
