@@ -284,17 +284,25 @@ def search_ingested(spark: SparkSession, root: str) -> DataFrame:
         "query_id", "rank", "file_name", "score", "text", "page_number", "source_doc", "image_filepath")
 
 
-def run_history(spark: SparkSession, root: str) -> DataFrame:
-    """What each committed run queued, stored and failed, for a store ingested in two runs.
+def ingest_twice(spark: SparkSession, root: str, stop_once: bool = False) -> Store:
+    """A store ingested in two runs.
 
     The first run sees the files modified before April 2026; the second sees them all
-    and starts from the ledger and tables that the first left.
+    and starts from the ledger and tables that the first left.  With ``stop_once`` the second
+    stops before its commit and is started again.
     """
     store = Store(spark, new_folder(spark, "store"))
     base = first_run_inputs(spark, Tables(spark, root))
     early = replace(base, listing=base.listing.filter("modified_at < TIMESTAMP_NTZ '2026-04-01 00:00:00'"))
-    for inputs, now in ((early, RUN_CLOCK), (base, RUN_CLOCK + timedelta(minutes=5))):
-        ingest.run_ingestion(spark, store, lambda s: stored_inputs(inputs, s), now)
+    second = (base, RUN_CLOCK + timedelta(minutes=5))
+    for inputs, now, stop in [(early, RUN_CLOCK, False), *[(*second, True)] * stop_once, (*second, False)]:
+        ingest.run_ingestion(spark, store, lambda s: stored_inputs(inputs, s), now, stop_before_commit=stop)
+    return store
+
+
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each committed run queued, stored and failed, for a store ingested in two runs."""
+    store = ingest_twice(spark, root)
     return summarize_runs(store.commits(), store.read_by_run("report"))
 
 

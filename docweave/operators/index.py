@@ -16,9 +16,9 @@ from docweave.functions.text import cap, tokens
 
 
 def document_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    n_chars: int = config.DEFAULT.stored_text_chars) -> DataFrame:
-    """``id, tokens, doc_len`` over the stored (capped) text; NULL text has no tokens."""
-    return (docs.select(F.col(id_col), tokens(cap(F.col(text_col), n_chars)).alias("tokens"))
+                    n_chars: int = config.DEFAULT.stored_text_chars, keep: list[str] | None = None) -> DataFrame:
+    """``id, *keep, tokens, doc_len`` over the stored (capped) text; NULL text has no tokens."""
+    return (docs.select(F.col(id_col), *keep or [], tokens(cap(F.col(text_col), n_chars)).alias("tokens"))
             .withColumn("doc_len", F.size("tokens").cast("bigint")))
 
 
@@ -51,10 +51,14 @@ def index_statistics(post: DataFrame, doc_tokens: DataFrame) -> DataFrame:
                       n_docs.alias("n_docs"), avg_len.alias("avg_len"))
 
 
+def by_term(post: DataFrame) -> DataFrame:
+    """Postings range-partitioned and sorted by term and document, so that a term is found by file statistics."""
+    return post.repartitionByRange("term", post.columns[1]).sortWithinPartitions("term", post.columns[1])
+
+
 def write_keyword_index(post: DataFrame, stats: DataFrame, path: str) -> None:
-    """Write postings range-partitioned and sorted by term and document, plus the statistics."""
-    (post.repartitionByRange("term", post.columns[1]).sortWithinPartitions("term", post.columns[1])
-     .write.mode("overwrite").parquet(f"{path}/postings"))
+    """Write the sorted postings, plus the statistics."""
+    by_term(post).write.mode("overwrite").parquet(f"{path}/postings")
     stats.write.mode("overwrite").parquet(f"{path}/statistics")
 
 

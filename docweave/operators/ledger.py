@@ -1,7 +1,7 @@
 """The ingestion ledger: one status row per file name, updated per run.
 
 Parquet has no UPDATE or MERGE, so every operator returns the whole new
-ledger and the run writes it as one snapshot.  All joins are on
+ledger and the run writes the rows of the names that changed.  All joins are on
 ``file_name``; the ledger is metadata (one row per file), so it shuffles
 cheaply even at very large file counts.
 """
@@ -45,6 +45,16 @@ def carried_blocking_rows(ledger: DataFrame) -> DataFrame:
             .select(*[F.col(f"b.{c}").alias(c) for c in LEDGER_COLUMNS]))
 
 
+def changed_rows(ledger: DataFrame, before: DataFrame) -> DataFrame:
+    """All rows of those names whose rows in ``ledger`` differ from those in ``before``.
+
+    Both have at most two rows a name: the latest, and one that keeps it out of the queue.
+    """
+    rows = F.array_sort(F.collect_list(F.struct(*LEDGER_COLUMNS)))
+    now, then = (t.groupBy("file_name").agg(rows.alias(c)) for t, c in ((ledger, "_now"), (before, "_then")))
+    return now.join(then, "file_name", "left").filter(~F.col("_now").eqNullSafe(F.col("_then"))).select(F.inline("_now"))
+
+
 def upsert_ledger(ledger: DataFrame, queued: DataFrame, now: _dt.datetime) -> DataFrame:
     """Merge queued files (``file_name, file_size``) into a one-row-per-name ledger.
 

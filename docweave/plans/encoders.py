@@ -69,7 +69,7 @@ def switch_encoder(store: Store, encoder: Encoder, now: _dt.datetime, settings:
     spark, name = store.spark, F.lit(encoder.name).alias("encoder")
     done = store.read("encodings").filter(F.col("encoder") == encoder.name)
     new = store.read("corpus").select("file_name", "text").join(done, "file_name", "left_anti")
-    run_id = f"append-encoder-{len(store.committed_runs(refresh=True)) + 1:06d}"
+    run_id = f"append-encoder-{store.next_seq():06d}"
     store.write("encodings", encode(new, encoder, settings=settings).select("file_name", name, "vector"), run_id)
     store.write("encoders", spark.createDataFrame([(encoder.name, encoder.dim, now)], "encoder string, dim int, switched_at timestamp_ntz"),
                 run_id)

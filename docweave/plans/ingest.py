@@ -4,8 +4,8 @@
 inputs, so the steps can be inspected or tested on their own.
 :func:`run_ingestion` executes a plan against a :class:`Store`: it
 materialises the per-file outcomes once (so parser results are not
-recomputed per branch), appends the data tables, writes the new ledger
-snapshot and the rebuilt indexes, and commits last.
+recomputed per branch), appends to the data tables, writes the changed ledger
+rows and an index segment for the new documents, and commits last.
 
 Routing, per queued file:
 
@@ -221,6 +221,7 @@ def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
     names (``file_name``) whose stored rows go; those that are not queued leave the ledger too.
     """
     from docweave.plans import report as rep
+    from docweave.plans.segments import write_segment
     from docweave.plans.store import _safe
 
     run_id = _safe(run_id or make_run_id(now))
@@ -278,10 +279,8 @@ def run_ingestion(spark: SparkSession, store, inputs_factory, now: _dt.datetime,
     if replaced is not None:
         gone = replaced.join(queued_df, "file_name", "left_anti")
         ledger_after = ledger_after.join(gone, "file_name", "left_anti")
-    store.write("ledger", ledger_after, run_id)
-
-    corpus_all = inputs.corpus.unionByName(store.read("corpus", [run_id]))
-    rep.rebuild_indexes(corpus_all, store.path("index", f"run_id={run_id}"), settings)
+    store.write_ledger(ledger_after, run_id)
+    write_segment(store, inputs.corpus, store.read("corpus", [run_id]), run_id, settings)
     report = rep.run_report(queued_df, outcomes, extracted, store.read("image_vectors", [run_id]))
     store.write("report", report, run_id)
     if stop_before_commit:

@@ -1,4 +1,4 @@
-"""Search over what was ingested, answered from the index that the latest run stored."""
+"""Search over what was ingested, answered from the index segments that the runs stored."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from docweave import config
 from docweave.operators import search
 from docweave.operators.embed import encoder_name
-from docweave.plans.store import APPEND, Store
+from docweave.plans.segments import keyword_index
+from docweave.plans.store import Store
 
 
 def search_store(store: Store, questions: DataFrame, k: int = config.DEFAULT.top_k,
@@ -16,18 +17,14 @@ def search_store(store: Store, questions: DataFrame, k: int = config.DEFAULT.top
     """The ``k`` best ingested documents per question (``query_id, query_text``), with their corpus row.
 
     No document is tokenized or encoded here: postings, statistics and token counts come from the
-    latest committed run's index.  An index made by another text encoder is refused.
+    committed index segments.  An index made by another text encoder is refused.
     """
-    spark = store.spark
-    runs = [r for r in store.committed_runs() if not r.startswith(APPEND)]
-    if not runs:
+    if not store.ingested():
         raise ValueError(f"no committed run under {store.root}")
-    index = store.path("index", f"run_id={runs[-1]}")
-    codes = spark.read.schema("doc_id string, codes array<int>, encoder string").parquet(f"{index}/codes")
-    other = codes.filter(F.col("encoder") != encoder_name(settings)).select("encoder").first()
+    postings, statistics, documents = keyword_index(store)
+    other = documents.filter(F.col("encoder") != encoder_name(settings)).select("encoder").first()
     if other:
         raise ValueError(f"the index was made by encoder {other.encoder}, not {encoder_name(settings)}")
-    top = search.hybrid_top_k(spark.read.parquet(f"{index}/keyword/postings"),
-                              spark.read.parquet(f"{index}/keyword/statistics"), codes, questions, k, settings)
+    top = search.hybrid_top_k(postings, statistics, documents, questions, k, settings)
     return (top.withColumnRenamed("doc_id", "file_name").withColumn("rank", F.col("rank").cast("int"))
             .join(store.read("corpus"), "file_name"))

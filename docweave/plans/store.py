@@ -1,10 +1,14 @@
 """Append-only tables with one commit marker per run.
 
-Parquet has no transactions, so each run writes its appends, its ledger
-snapshot and its indexes under ``run_id=<id>`` folders and publishes a
-commit marker last.  Readers only see rows of committed runs, so a run that
-stops before its commit leaves every table as it was, and restarting it
-(same run id) overwrites its own partial output.  One writer is assumed.
+Parquet has no transactions, so each run writes the rows it adds or changes,
+those of the ledger and the search index among them, under ``run_id=<id>``
+folders and publishes a commit marker last.  Readers only see rows of committed
+runs, so a run that stops before its commit leaves every table as it was, and
+restarting it (same run id) overwrites its own partial output.  One writer is assumed.
+
+:meth:`Store.merge` gathers the pieces of many runs into one, and :meth:`Store.restore`
+takes all tables back to an earlier run.  Both are commits of their own and delete
+nothing, so readers that began before them finish undisturbed.
 
 The store lives on a shared file system; every read and write goes through
 Spark, so any Hadoop-compatible URI works.
@@ -15,9 +19,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docweave.operators import ledger as led
+from docweave.operators.index import by_term
+
 # Schemas of the stored tables (without the run_id partition column).
 TABLE_SCHEMAS = {
     "catalog": ("file_name string, doc_page_key string, page_number int, stage_prefix string, "
@@ -36,18 +43,27 @@ TABLE_SCHEMAS = {
                     "image_filepath string, source_doc string, updated_at timestamp_ntz"),
     "encodings": "file_name string, encoder string, vector array<float>",
     "encoders": "encoder string, dim int, switched_at timestamp_ntz",
+    "postings": "term string, file_name string, tf bigint, doc_len bigint",
+    "index_documents": "file_name string, doc_len bigint, codes array<int>, encoder string",
+    "index_vectors": "file_name string, vector array<float>, cell int",
     "refused": "row_id bigint, table_name string, row_json string, reason string",
 }
 
 # Tables that hold what a run made of a file; a later run may replace a file's rows.
 FILE_TABLES = ("catalog", "parsed", "image_vectors", "corpus")
 # Tables made from them, whose rows go when their file is replaced.
-DERIVED_TABLES = ("page_corpus", "encodings")
+INDEX_TABLES = ("postings", "index_documents", "index_vectors")
+DERIVED_TABLES = ("page_corpus", "encodings", *INDEX_TABLES)
+# Tables whose pieces a merge gathers; the others are small or tell what each run did.
+MERGED_TABLES = (*FILE_TABLES, *DERIVED_TABLES, "ledger")
 
-# Run ids of single-table appends start with this; they hold no ledger.
+# Run ids of commits that ingest nothing start with this.
 APPEND = "append-"
+MERGE = f"{APPEND}merge-"
+RESTORE = f"{APPEND}restore-"
 
-COMMIT_SCHEMA = "run_id string, seq bigint, committed_at timestamp_ntz, queued bigint"
+# ``restored_to`` is set by restores only: the ``seq`` of the last commit that stays.
+COMMIT_SCHEMA = "run_id string, seq bigint, committed_at timestamp_ntz, queued bigint, restored_to bigint"
 
 
 def path_is_missing(error: AnalysisException) -> bool:
@@ -65,6 +81,12 @@ class Store:
 
     # -- commits ---------------------------------------------------------
     def commits(self) -> DataFrame:
+        """The commit markers, one row a run, without the runs that a later restore has undone."""
+        later = Window.orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+        return (self._markers().withColumn("_kept", F.min("restored_to").over(later))
+                .filter("_kept IS NULL OR seq <= _kept").drop("_kept"))
+
+    def _markers(self) -> DataFrame:
         try:
             return (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                     .json(f"{self.root}/commits"))
@@ -86,13 +108,48 @@ class Store:
     def is_committed(self, run_id: str) -> bool:
         return run_id in self.committed_runs()
 
-    def commit(self, run_id: str, now: _dt.datetime, queued: int) -> None:
+    def next_seq(self) -> int:
+        """Number of the next commit; those of undone runs are not used again."""
+        return (self._markers().agg(F.max("seq")).first()[0] or 0) + 1
+
+    def commit(self, run_id: str, now: _dt.datetime, queued: int, restored_to: int | None = None) -> None:
         """Publish a run: written after all of its outputs, never before."""
-        runs = self.committed_runs(refresh=True)
-        seq = len(runs) + 1
-        marker = self.spark.createDataFrame([(run_id, seq, now, queued)], COMMIT_SCHEMA)
+        marker = self.spark.createDataFrame([(run_id, self.next_seq(), now, queued, restored_to)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/{_safe(run_id)}")
-        self._runs = runs + [run_id]
+        self._runs = None
+
+    def ingested(self) -> bool:
+        """Whether an ingestion run has been committed, so that there is a ledger and an index."""
+        return any(not r.startswith(APPEND) for r in self.committed_runs())
+
+    def merge(self, now: _dt.datetime) -> None:
+        """Gather the current rows of tables, ledger and index into one piece each; readers see the same rows.
+
+        Does nothing if nothing was committed since the last merge.
+        """
+        runs = self.committed_runs(refresh=True)
+        if not runs or runs[-1].startswith(MERGE):
+            return
+        run_id = f"{MERGE}{self.next_seq():06d}"
+        for table in MERGED_TABLES:
+            rows = self.ledger_rows() if table == "ledger" else self.read(table)
+            if rows is not None:
+                self.write(table, by_term(rows) if table == "postings" else rows, run_id)
+        self.commit(run_id, now, 0)
+
+    def restore(self, run_id: str, now: _dt.datetime) -> list[str]:
+        """Take tables, ledger and index back to what they were after ``run_id``; returns the undone runs.
+
+        Only a run that is not undone itself can be restored.  Merges count as undone, too.
+        """
+        runs = self.committed_runs(refresh=True)
+        if run_id not in runs:
+            raise ValueError(f"no committed run {run_id} under {self.root}")
+        undone = [r for r in runs[runs.index(run_id) + 1:] if not r.startswith(RESTORE)]
+        if undone:
+            last = self.commits().filter(F.col("run_id") == run_id).first().seq
+            self.commit(f"{RESTORE}{self.next_seq():06d}", now, 0, restored_to=last)
+        return undone
 
     # -- tables ----------------------------------------------------------
     def _read_all(self, table: str) -> DataFrame | None:
@@ -123,7 +180,11 @@ class Store:
 
     def read_by_run(self, table: str, runs: list[str] | None = None) -> DataFrame:
         """The same rows with the ``run_id`` that wrote them."""
-        runs = self.committed_runs() if runs is None else runs
+        if runs is None:
+            runs = self.committed_runs()
+            merges = [i for i, r in enumerate(runs) if r.startswith(MERGE)]
+            if merges and table in MERGED_TABLES:
+                runs = runs[merges[-1]:]
         df = self._read_all(table) if runs else None
         if df is None:
             return self.spark.createDataFrame([], TABLE_SCHEMAS[table] + ", run_id string")
@@ -137,28 +198,36 @@ class Store:
 
     def append(self, table: str, rows: DataFrame, now: _dt.datetime) -> DataFrame:
         """Append ``rows`` as a run of their own, commit it, and return the whole stored table."""
-        run_id = f"{APPEND}{table}-{len(self.committed_runs(refresh=True)) + 1:06d}"
+        run_id = f"{APPEND}{table}-{self.next_seq():06d}"
         self.write(table, rows, run_id)
         self.commit(run_id, now, 0)
         return self.read(table)
 
     def ledger_rows(self) -> DataFrame | None:
-        """The stored ledger snapshot of the latest committed run, or None before the first.
+        """The stored ledger: each name's rows from the last run that changed them; None before the first run.
 
-        Besides one row per name it may hold the older rows that keep a name
+        Besides one row per name it may hold the older row that keeps a name
         out of the queue; this is what the next run's discovery reads.
         """
-        runs = [r for r in self.committed_runs() if not r.startswith(APPEND)]
-        if not runs:
+        if not self.ingested():
             return None
-        return self.read("ledger", runs[-1:])
+        rows = self._current(self.read_by_run("ledger")).join(self.commits().select("run_id", "seq"), "run_id")
+        last = F.max("seq").over(Window.partitionBy("file_name"))
+        return rows.withColumn("_last", last).filter("seq = _last").drop("run_id", "seq", "_last")
+
+    def write_ledger(self, ledger: DataFrame, run_id: str) -> None:
+        """Write the rows of those names that ``ledger``, the whole new ledger, changes or adds."""
+        before = self.ledger_rows()
+        if before is not None:
+            # Rows of names that this run replaces end with its commit, so they are written again.
+            before = before.join(self.read("replaced", [run_id]), "file_name", "left_anti")
+            ledger = led.changed_rows(ledger, before)
+        self.write("ledger", ledger, run_id)
 
     def ledger(self) -> DataFrame | None:
         """The ledger after the latest committed run, one row per name (None before the first)."""
-        from docweave.operators.ledger import latest_per_name
-
         rows = self.ledger_rows()
-        return None if rows is None else latest_per_name(rows)
+        return None if rows is None else led.latest_per_name(rows)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
