@@ -36,3 +36,30 @@ def task_run_daily(runs: DataFrame) -> DataFrame:
     return (distinct.groupBy("task_name", F.to_date("scheduled_time").alias("day"))
             .agg(F.count("*").alias("runs"), n_state("SUCCEEDED").alias("succeeded"),
                  n_state("FAILED").alias("failed"), n_state("SKIPPED").alias("skipped")))
+
+
+def ingestion_lag(files: DataFrame, runs: DataFrame, task_name: str = TASK_NAME, target_hours: int = 24) -> DataFrame:
+    """How long each file waited for the run that took it up: ``path, run_id, lag_hours, late``.
+
+    A successful run takes up the files (``path, modified_at``) that arrived at or before its start.  Of those
+    runs the one that completed first counts, then the smallest id; without any, all but the path is NULL.
+
+    A file meets only the runs of its own day and the best run of all later days, so nothing is joined by a
+    range of times.  The days are ranked in one task: there is one row for each day of the calendar.
+    """
+    done = (runs.filter((F.col("task_name") == task_name) & (F.col("state") == "SUCCEEDED")
+                        & F.col("query_start_time").isNotNull() & F.col("completed_time").isNotNull())
+            .select("query_start_time", F.struct("completed_time", "run_id").alias("run")).distinct())
+    per_day = done.groupBy(F.to_date("query_start_time").alias("day")).agg(
+        F.collect_list(F.struct("query_start_time", "run")).alias("runs"), F.min("run").alias("first"))
+    arrived = files.select("path", "modified_at", F.to_date("modified_at").alias("day"))
+    following = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (arrived.select("day").distinct().join(per_day, "day", "full_outer")
+            .select("day", "runs", F.min("first").over(following).alias("later")))
+    in_time = F.filter("runs", lambda r: r["query_start_time"] >= F.col("modified_at"))
+    found = arrived.join(days, "day").select(
+        "path", "modified_at", F.least(F.array_min(F.transform(in_time, lambda r: r["run"])), "later").alias("run"))
+    hours = " + ".join(f"CAST(extract({unit} FROM lag) AS DOUBLE) * {n}" for unit, n in
+                       (("DAY", "24"), ("HOUR", "1"), ("MINUTE", "60 / 3600"), ("SECOND", "1 / 3600")))
+    return found.withColumn("lag", F.col("run.completed_time") - F.col("modified_at")).select(
+        "path", "run.run_id", F.expr(hours).alias("lag_hours"), F.expr(f"lag > INTERVAL '{target_hours}' HOUR").alias("late"))
