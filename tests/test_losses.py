@@ -60,12 +60,12 @@ def test_smallest_path_counts_whenever_it_arrives(spark):
 
 
 def test_passages_of_any_length_find_their_documents(spark):
-    texts = ["The quick brown fox", "unquickly done", "quick", "Quick brownish", None]
-    passages = ["quick", "quick brown", "ick br", "quick brown fox", "absent", "The quick brown"]
+    texts = ["The quick brown fox", "unquickly done", "quick", "Quick brownish", "Done! ***", "", None]
+    passages = ["quick", "quick brown", "ick br", "quick brown fox", "absent", "The quick brown", "***", "! *", ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     asked = spark.createDataFrame(list(enumerate(passages)), "query_id long, query_text string")
     found = [tuple(r) for r in containing_documents(docs, asked).collect()]
-    assert sorted(found) == [(q, d) for q, p in enumerate(passages) for d, t in enumerate(texts) if p in (t or "")]
+    assert sorted(found) == [(q, d) for q, p in enumerate(passages) for d, t in enumerate(texts) if t is not None and p in t]
 
 
 def test_cells_are_filled_or_refused(spark):
