@@ -43,6 +43,7 @@ def test_long_image_names_are_cut_and_stay_apart(spark):
     assert stored_path("tmp_images/short_img_0.png") == "tmp_images/short_img_0.png"
 
 
-@pytest.mark.parametrize("job", [layouts.extract_images, layouts.write_image_files, run.ingest_run])
+@pytest.mark.parametrize("job", [layouts.extract_images, layouts.write_image_files, run.ingest_run, run.resume_after_crash,
+                                 ])
 def test_jobs_take_files_with_long_names(spark, long_name_root, job):
     assert [r.file_name for r in job(spark, long_name_root).collect()] == [NAME]
