@@ -44,6 +44,6 @@ def test_long_image_names_are_cut_and_stay_apart(spark):
 
 
 @pytest.mark.parametrize("job", [layouts.extract_images, layouts.write_image_files, run.ingest_run, run.resume_after_crash,
-                                 ])
+                                 run.search_ingested])
 def test_jobs_take_files_with_long_names(spark, long_name_root, job):
     assert [r.file_name for r in job(spark, long_name_root).collect()] == [NAME]
