@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from docweave.jobs import layouts, run
+from docweave.jobs import layouts, run, stream
 from docweave.operators.images import stored_path, write_image_files
 from docweave.sources.tables import SCHEMAS
 
@@ -44,6 +44,6 @@ def test_long_image_names_are_cut_and_stay_apart(spark):
 
 
 @pytest.mark.parametrize("job", [layouts.extract_images, layouts.write_image_files, run.ingest_run, run.resume_after_crash,
-                                 run.search_ingested])
+                                 run.search_ingested, stream.ingest_stream])
 def test_jobs_take_files_with_long_names(spark, long_name_root, job):
     assert [r.file_name for r in job(spark, long_name_root).collect()] == [NAME]
