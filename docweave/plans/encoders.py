@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from docweave import config
 from docweave.functions.text import cap
 from docweave.operators import search
-from docweave.operators.embed import byte_pair_matrix
+from docweave.operators.embed import TEXTS_AT_ONCE, byte_pair_matrix
 from docweave.plans.store import Store
 
 
@@ -50,9 +50,14 @@ def encode(rows: DataFrame, encoder: Encoder, text_col: str = "text", out_col: s
     @F.pandas_udf("array<float>")
     def vectors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = encoder.load()
-        for texts in batches:
-            matrix = np.asarray(model([None if pd.isna(t) else t for t in texts]), np.float32).reshape(len(texts), encoder.dim)
-            yield pd.Series([row if row.any() else None for row in matrix], dtype=object)
+        for batch in batches:
+            rows = []
+            # The model sees a few texts at a time, since its working memory grows with them.
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = [None if pd.isna(t) else t for t in batch.iloc[start:start + TEXTS_AT_ONCE]]
+                matrix = np.asarray(model(texts), np.float32).reshape(len(texts), encoder.dim)
+                rows += [row if row.any() else None for row in matrix]
+            yield pd.Series(rows, dtype=object)
 
     return rows.withColumn(out_col, vectors(cap(F.col(text_col), settings.embed_text_chars)))
 
