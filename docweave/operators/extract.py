@@ -35,6 +35,16 @@ LAYOUT_SCHEMA = "path string, pass int, layout_json string, error string, parsed
 OCR_SCHEMA = "path string, ocr_json string, error string, ocr_at timestamp_ntz"
 
 
+# Files whose results are held at a time; with images, they can be larger than the files.
+FILES_AT_ONCE = 64
+
+
+def _few_at_a_time(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), FILES_AT_ONCE):
+            yield batch.iloc[start:start + FILES_AT_ONCE].reset_index(drop=True)
+
+
 def _call(fn: Callable, *args) -> tuple[str | None, str | None]:
     """``(json_text, None)`` on success, ``(None, message)`` when the call fails."""
     try:
@@ -58,7 +68,7 @@ def extract_layout(files: DataFrame, parser: Callable[[bytes, bool], object], pa
     extract_images = pass_no == 2
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in _few_at_a_time(batches):
             out = [(None, NO_CONTENT) if c is None else _call(parser, bytes(c), extract_images)
                    for c in pdf["content"]]
             yield pd.DataFrame({"path": pdf["path"], "pass": pass_no,
@@ -74,7 +84,7 @@ def run_ocr(files: DataFrame, ocr: Callable[[bytes], object],
     """OCR results of ``files`` (``path, content``): one row per file."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in _few_at_a_time(batches):
             out = [(None, NO_CONTENT) if c is None else _call(ocr, bytes(c)) for c in pdf["content"]]
             yield pd.DataFrame({"path": pdf["path"], "ocr_json": [o[0] for o in out],
                                 "error": [o[1] for o in out]})

@@ -3,6 +3,7 @@
 import datetime as dt
 import sys
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -76,3 +77,11 @@ def test_second_pass_returns_images(spark):
     second = extract.extract_layout(files, _stub_parser, 2, NOW)
     row = second.collect()[0]
     assert row["pass"] == 2 and '"images"' in row.layout_json
+
+
+def test_results_of_few_files_are_held_at_a_time(spark):
+    sizes = [len(part) for part in extract._few_at_a_time([pd.DataFrame({"path": range(150)}), pd.DataFrame({"path": [1]})])]
+    assert sizes == [64, 64, 22, 1]
+    files = spark.range(150).select(F.col("id").cast("string").alias("path"), F.encode(F.col("id").cast("string"), "UTF-8").alias("content"))
+    rows = extract.extract_layout(files.coalesce(1), lambda content, images: content.decode()).collect()
+    assert sorted(r.path for r in rows) == sorted(r.layout_json for r in rows) == sorted(map(str, range(150)))
