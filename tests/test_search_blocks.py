@@ -4,10 +4,12 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from docweave import config
+from docweave.jobs import search as search_jobs
 from docweave.operators import embed, index, search, vectors
 from docweave.plans import encoders
 
@@ -88,3 +90,30 @@ def test_hashed_vectors_expand_few_texts_at_a_time(spark, monkeypatch):
     assert max(sizes) <= embed.TEXTS_AT_ONCE
     expected = embed.unit_rows(np.stack([counts(c, np.zeros(3, int), 1, 8)[0] for c in codes]))[0]
     assert np.allclose(found, expected)
+
+
+def test_keyword_scores_equal_summing_each_shared_term():
+    rng = np.random.default_rng(5)
+    terms = [rng.choice(40, size=rng.integers(1, 12), replace=False).tolist() + [0] for _ in range(30)]
+    rows = pa.table({"query_id": range(30), "terms": [sorted(set(t)) for t in terms]})
+    weights = np.where(rng.random((40, 50)) < 0.1, rng.random((40, 50)), 0)
+    weights[0] = 1.5
+    term, row = np.nonzero(weights)
+    found = search._term_scores(search._term_payload(rows), term, row, weights[term, row], 50)
+    assert np.allclose(found, [weights[sorted(set(t))].sum(axis=0) for t in terms])
+
+
+def test_scores_token_by_token_equal_the_matrix_product():
+    rng = np.random.default_rng(6)
+    codes = [(rng.integers(1, 9, n) * rng.choice([-1, 1], n)).tolist() for n in (3, 1, 60, 24, 7)]
+    payload = search._query_payload(pa.table({"query_id": range(5), "codes": codes}), "codes", None, 1)
+    asked, Q, _ = search._vectors(payload["values"], payload["parents"], 5, "codes", 8)
+    X = rng.integers(-3, 4, (10, 8)).astype(np.float32)
+    few = search._few_tokens(payload, asked, 8)
+    assert sum(len(group) for group, _ in few) == np.count_nonzero([len(codes[i]) <= search.FEW_TOKENS for i in asked])
+    assert np.array_equal(search._products(Q.astype(np.float32), few, X), Q @ X.T)
+
+
+def test_hits_are_searched_once(spark, data_dir):
+    hits = search_jobs.hybrid_search(spark, f"{data_dir}/sf0.001")
+    assert "MapInArrow" not in hits._jdf.queryExecution().toString()
