@@ -117,3 +117,11 @@ def test_scores_token_by_token_equal_the_matrix_product():
 def test_hits_are_searched_once(spark, data_dir):
     hits = search_jobs.hybrid_search(spark, f"{data_dir}/sf0.001")
     assert "MapInArrow" not in hits._jdf.queryExecution().toString()
+
+
+def test_postings_are_counted_without_a_shuffle(docs):
+    found = index.postings(index.document_tokens(docs))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString().replace("Exchange RoundRobin", "")
+    tokens = index.document_tokens(docs).select("doc_id", "doc_len", F.explode("tokens").alias("term"))
+    expected = tokens.groupBy("term", "doc_id").agg(F.count("*").alias("tf"), F.first("doc_len").alias("doc_len"))
+    assert sorted(found.collect()) == sorted(expected.select("term", "doc_id", "tf", "doc_len").collect())
