@@ -119,9 +119,9 @@ def test_hits_are_searched_once(spark, data_dir):
     assert "MapInArrow" not in hits._jdf.queryExecution().toString()
 
 
-def test_postings_are_counted_without_a_shuffle(docs):
-    found = index.postings(index.document_tokens(docs))
-    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString().replace("Exchange RoundRobin", "")
-    tokens = index.document_tokens(docs).select("doc_id", "doc_len", F.explode("tokens").alias("term"))
-    expected = tokens.groupBy("term", "doc_id").agg(F.count("*").alias("tf"), F.first("doc_len").alias("doc_len"))
-    assert sorted(found.collect()) == sorted(expected.select("term", "doc_id", "tf", "doc_len").collect())
+def test_sorting_postings_takes_one_shuffle_and_merges_repeated_ids(spark):
+    docs = spark.createDataFrame([(1, "red river red"), (1, "red river red"), (2, "River")], "doc_id bigint, text string")
+    found = index.sorted_postings(index.document_tokens(docs))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [tuple(r) for r in found.collect()] == [("red", 1, 4, 3), ("river", 1, 2, 3), ("river", 2, 1, 1)]
+    assert sorted(found.collect()) == sorted(index.postings(index.document_tokens(docs)).collect())
