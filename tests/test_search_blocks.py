@@ -125,3 +125,23 @@ def test_sorting_postings_takes_one_shuffle_and_merges_repeated_ids(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert [tuple(r) for r in found.collect()] == [("red", 1, 4, 3), ("river", 1, 2, 3), ("river", 2, 1, 1)]
     assert sorted(found.collect()) == sorted(index.postings(index.document_tokens(docs)).collect())
+
+
+def test_index_cells_are_fitted_to_a_bounded_choice_of_the_vectors(spark, monkeypatch):
+    rng, fit, fitted = np.random.default_rng(8), vectors.kmeans_cells, []
+    monkeypatch.setattr(vectors, "FIT_PER_CELL", 64)
+    monkeypatch.setattr(vectors, "kmeans_cells", lambda rows, *a, **k: fitted.append(rows.count()) or fit(rows, *a, **k))
+    x = rng.normal(size=(2000, 6))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    frame = spark.createDataFrame(pd.DataFrame({"id": range(2000), "vector": x.tolist()})).repartition(3)
+    found = vectors.ivf_search(spark, frame, "id", n_cells=8, n_probe=4, k=5).toPandas().groupby("query_id")["id"].apply(set)
+    assert 256 < fitted[0] < 1024 and len(found) == 2000
+    cosines = x @ x.T - 2 * np.eye(2000)
+    exact = np.argsort(-cosines, axis=1)[:, :5]
+    assert np.mean([len(found[i] & set(exact[i])) / 5 for i in range(2000)]) >= 0.9
+
+
+def test_index_cells_are_fitted_to_all_vectors_if_nearly_all_are_copies(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "FIT_PER_CELL", 2)
+    frame = spark.createDataFrame([(i, [1.0, float(max(0, i - 995))]) for i in range(1000)], "id bigint, vector array<double>")
+    assert vectors._fit_rows(frame, "id", 5).count() == 1000
