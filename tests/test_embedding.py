@@ -87,3 +87,18 @@ def test_vector_index_holds_unit_vectors_of_the_common_length(spark, data_dir):
     found = sorted((r.vec_id, tuple(r.vector)) for r in rows)
     assert [i for i, _ in found] == [i for i, _ in expected] and {r.cell for r in rows} == {0}
     assert np.allclose([v for _, v in found], [v for _, v in expected], atol=1e-4)
+
+
+def test_each_different_token_is_hashed_once(spark, monkeypatch):
+    import pyarrow as pa
+
+    from docweave.operators import embed
+
+    hashed, plain = [], embed.signed_codes
+    monkeypatch.setattr(embed, "signed_codes", lambda words, dim: hashed.extend(words) or plain(words, dim))
+    lists = pa.array([["red"], ["blue", "red", "blå"], [], ["red", "blue"]] * 50)
+    found = embed._codes_udf(768).func(lists.slice(1)).to_pylist()
+    assert len(found) == 199 and sorted(hashed) == sorted(w.encode() for w in ("red", "blue", "blå"))
+    for tokens, codes in zip(lists.to_pylist()[1:5], found):
+        counts = np.bincount(np.abs(codes).astype(int) - 1, weights=np.sign(codes), minlength=768)
+        assert np.allclose(counts / (np.linalg.norm(counts) or 1), brute_force(" ".join(tokens)))
