@@ -1,6 +1,7 @@
 """Whole runs: rerun, crash and restart, streaming in several batches."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from docweave.jobs import run as run_jobs
-from docweave.jobs.common import first_run_inputs
+from docweave.jobs.common import DATA_TABLES, empty, first_run_inputs
 from docweave.operators import images, ledger as led
 from docweave.plans import ingest
 from docweave.plans.store import Store
@@ -157,3 +158,29 @@ def test_upsert_keeps_creation_time_and_resets_errors(spark):
     adv = {r.file_name: r.status for r in led.bulk_advance(
         led.advance_status(led.upsert_ledger(prior, queued, NOW), "PAGINATED", NOW, files=queued), NOW).collect()}
     assert adv == {"a.pdf": "INDEXED", "b.txt": "INDEXED", "c.md": "INDEXED"}
+
+
+def test_a_run_reads_each_parser_result_once(spark, tmp_path):
+    """Files and parser results are made up for the test."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(result):
+        read.add(1)
+        return result
+
+    at = dt.datetime(2026, 5, 1)
+    listing = spark.createDataFrame([(f"/a/f{i}.pdf", at, 3, bytearray(b"pdf")) for i in range(6)],
+                                    "path string, modified_at timestamp_ntz, length bigint, content binary")
+    text = "A text that is long enough not to be taken for a scan. " + "![x](y)"
+    layouts = spark.createDataFrame(
+        [(f"/a/f{i}.pdf", p, json.dumps({"content": text if i < 3 else text[:-7]}), None, at)
+         for i in range(6) for p in (1, 2) if p == 1 or i < 3],
+        "path string, pass int, layout_json string, error string, parsed_at timestamp_ntz")
+    inputs = ingest.RunInputs(listing, layouts.withColumn("layout_json", counted("layout_json")),
+                              spark.createDataFrame([], "path string, ocr_json string, error string, ocr_at timestamp_ntz"),
+                              empty(spark, "ledger").withColumn("source_type", F.lit("x")),
+                              **{t: empty(spark, t) for t in DATA_TABLES})
+    result = ingest.run_ingestion(spark, Store(spark, str(tmp_path / "store")), lambda s: inputs, at)
+    assert [r.status for r in result.ledger.collect()] == ["INDEXED"] * 6
+    assert read.value == layouts.count()
