@@ -60,6 +60,27 @@ def _least_overlap(n: np.ndarray | int) -> np.ndarray | int:
     return -(-NUMERATOR * n // 100)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The values compressed, the bytes of each place together, since the high ones are much alike."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    n, kind = int.from_bytes(data[:8], "little"), np.dtype(kind)
+    planes = pa.decompress(data[8:], n * kind.itemsize, "zstd", asbytes=True) if n else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(kind.itemsize, n).T).view(kind).reshape(n)
+
+
+def _packed_tokens(tokens: np.ndarray) -> bytes:
+    """Sorted shingles as the gaps between them, which are far smaller."""
+    return _packed(np.diff(tokens, prepend=np.uint64(0)))
+
+
+def _unpacked_tokens(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, "<u8"), dtype=np.uint64)
+
+
 def _row(**values) -> dict:
     return dict.fromkeys(("bucket", "block", "tokens", "texts", "counts", "ids", "sizes", "keys")) | values
 
@@ -102,7 +123,7 @@ def _block_rows(ids: pa.Array, data: bytes, offsets: np.ndarray, block: int, ran
     counts = np.diff(np.append(starts, len(by_token)))
     heavy = np.repeat(counts >= LOCALLY_FREQUENT, counts)
     rows = [_row(bucket=-1 - block, block=block, ids=numbers, sizes=sizes.astype("<u4").tobytes(), keys=keys.tobytes(),
-                 tokens=by_token[heavy].tobytes(), texts=by_text[heavy].tobytes(), counts=stands.tobytes())]
+                 tokens=_packed_tokens(by_token[heavy]), texts=_packed(by_text[heavy]), counts=stands.tobytes())]
     # Frequent shingles travel once, with their count in place of the texts.
     often = starts[counts >= LOCALLY_FREQUENT]
     sent = ~heavy
@@ -115,8 +136,8 @@ def _block_rows(ids: pa.Array, data: bytes, offsets: np.ndarray, block: int, ran
     width = -(-(1 << 64) // ranges)
     bounds = np.searchsorted(by_token, np.array([k * width for k in range(1, ranges)], np.uint64))
     bounds = [0, *bounds.tolist(), len(by_token)]
-    rows += [_row(bucket=k, block=block, tokens=by_token[a:b].tobytes(), texts=by_text[a:b].tobytes(),
-                  counts=weights[a:b].tobytes() if (weights[a:b] > 1).any() else None)
+    rows += [_row(bucket=k, block=block, tokens=_packed_tokens(by_token[a:b]), texts=_packed(by_text[a:b]),
+                  counts=_packed(weights[a:b]) if (weights[a:b] > 1).any() else None)
              for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
     return rows
 
@@ -126,22 +147,22 @@ def _shared_only(table: pa.Table) -> pa.Table:
     if table["bucket"][0].as_py() < 0:
         return table
     rows = table.select(["block", "tokens", "texts", "counts"]).to_pylist()
-    tokens = np.frombuffer(b"".join(r["tokens"] for r in rows), "<u8")
-    texts = np.frombuffer(b"".join(r["texts"] for r in rows), "<u2")
-    weights = np.concatenate([np.frombuffer(r["counts"], "<u4") if r["counts"] else
-                              np.ones(len(r["texts"]) // 2, "<u4") for r in rows])
+    blocks = [_unpacked(r["texts"], "<u2") for r in rows]
+    tokens = np.concatenate([_unpacked_tokens(r["tokens"]) for r in rows])
+    weights = np.concatenate([_unpacked(r["counts"], "<u4") if r["counts"] else np.ones(len(b), "<u4")
+                              for r, b in zip(rows, blocks)])
     order = np.argsort(tokens)
     ordered = tokens[order]
     starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     counts = np.empty(len(tokens), "<u4")
     counts[order] = np.repeat(np.add.reduceat(weights[order], starts), np.diff(np.append(starts, len(tokens))))
     out, low = [], 0
-    for r in rows:
-        high = low + len(r["texts"]) // 2
-        at = low + np.flatnonzero(counts[low:high] > 1)
+    for r, texts in zip(rows, blocks):
+        high = low + len(texts)
+        at = np.flatnonzero(counts[low:high] > 1)
         if len(at):
-            out.append(_row(bucket=0, block=r["block"], tokens=tokens[at].tobytes(), texts=texts[at].tobytes(),
-                            counts=counts[at].tobytes()))
+            out.append(_row(bucket=0, block=r["block"], tokens=_packed_tokens(tokens[low + at]), texts=_packed(texts[at]),
+                            counts=_packed(counts[low + at])))
         low = high
     return _table(out)
 
@@ -179,15 +200,16 @@ def _with_signatures(table: pa.Table) -> pa.Table:
     home = next(r for r in rows if r["bucket"] < 0)
     rows = [r for r in rows if r["bucket"] >= 0]
     sizes = np.frombuffer(home["sizes"], "<u4").astype(np.int64)
-    read = lambda c, kind: np.frombuffer(b"".join(r[c] for r in rows), kind)
-    tokens, texts, counts = read("tokens", "<u8"), read("texts", "<u2"), read("counts", "<u4")
+    read = lambda c, kind: np.concatenate([np.empty(0, kind)] + [_unpacked(r[c], kind) for r in rows])
+    texts, counts = read("texts", "<u2"), read("counts", "<u4")
+    tokens = np.concatenate([np.empty(0, "<u8")] + [_unpacked_tokens(r["tokens"]) for r in rows])
     counted = texts == _COUNTED
     known, known_counts = tokens[counted], counts[counted]
     order = np.argsort(known)
-    heavy = np.frombuffer(home["tokens"], "<u8")
+    heavy = _unpacked_tokens(home["tokens"])
     heavy_counts = known_counts[order][np.searchsorted(known[order], heavy)] if len(heavy) else np.empty(0, "<u4")
     tokens = np.concatenate([tokens[~counted], heavy])
-    texts = np.concatenate([texts[~counted], np.frombuffer(home["texts"], "<u2")]).astype(np.int64)
+    texts = np.concatenate([texts[~counted], _unpacked(home["texts"], "<u2")]).astype(np.int64)
     counts = np.concatenate([counts[~counted], heavy_counts])
     enough = np.bincount(texts, minlength=len(sizes)) >= np.maximum(_least_overlap(sizes), 1)
     at = np.flatnonzero(enough[texts])
