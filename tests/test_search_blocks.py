@@ -114,6 +114,18 @@ def test_scores_token_by_token_equal_the_matrix_product():
     assert np.array_equal(search._products(Q.astype(np.float32), few, X), Q @ X.T)
 
 
+def test_a_task_holds_only_ids_that_may_rank():
+    rng = np.random.default_rng(7)
+    scores, best = rng.random((4, 50_000)).round(3), search._Best(4, 3, ["doc_id"])
+    for start in range(0, 50_000, 1000):
+        ids = pa.record_batch({"doc_id": range(start, start + 1000)})
+        best.add(ids, np.arange(1000), scores[:, start:start + 1000])
+    assert sum(ids.num_rows for ids in best.ids) < 5_000
+    found = pa.Table.from_batches(best.batches(pa.array(range(4)))).to_pylist()
+    expected = [(q, i) for q in range(4) for i in np.lexsort((range(50_000), -scores[q]))[:3]]
+    assert sorted((r["query_id"], r["doc_id"]) for r in found) == sorted(expected)
+
+
 def test_hits_are_searched_once(spark, data_dir):
     hits = search_jobs.hybrid_search(spark, f"{data_dir}/sf0.001")
     assert "MapInArrow" not in hits._jdf.queryExecution().toString()
