@@ -92,3 +92,13 @@ def test_stored_image_vectors_are_those_of_the_kept_images(spark, data_dir):
     rows = layout_jobs.store_image_vectors(spark, root).collect()
     assert len(rows) == len(kept) and {(r.file_name, r.image_index) for r in rows} == set(kept)
     assert all(np.allclose(r.image_vector, kept[r.file_name, r.image_index], atol=1e-6) for r in rows)
+
+
+def test_payloads_are_decoded_once(spark):
+    """Cleaning a payload takes two replacements, however many columns and filters use the result."""
+    # Payloads made up for the test.
+    found = images.extract_images(_mixed(spark, [{"image_base64": "AAAA"}, 7, {"image_base64": "AAA"}]))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 2
+    assert [(r.image_index, r.warning) for r in found.orderBy("image_index").collect()] == [
+        (1, "image entry is not an object (entry 1 of m.pdf)"),
+        (2, "invalid base64: length 3 is not a multiple of 4 (entry 2 of m.pdf)")]
